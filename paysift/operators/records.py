@@ -91,3 +91,17 @@ p AS (SELECT seq_no, step,
 SELECT seq_no, step, max_prior_step, max_prior_step - step AS lateness
 FROM p WHERE step IS NOT NULL AND max_prior_step > step
 """
+
+# Records with NaN money as null (CTE r) numbered by seq_no (CTE n), for reference SQL.
+NUMBERED_RECORDS_CTE = """
+r AS (SELECT DISTINCT ON (seq_no) seq_no, step, type,
+             CASE WHEN NOT isnan(amount) THEN amount END AS amount, nameOrig,
+             CASE WHEN NOT isnan(oldbalanceOrg) THEN oldbalanceOrg END AS oldbalanceOrg,
+             CASE WHEN NOT isnan(newbalanceOrig) THEN newbalanceOrig END AS newbalanceOrig,
+             nameDest,
+             CASE WHEN NOT isnan(oldbalanceDest) THEN oldbalanceDest END AS oldbalanceDest,
+             CASE WHEN NOT isnan(newbalanceDest) THEN newbalanceDest END AS newbalanceDest,
+             isFraud
+      FROM txn_log),
+n AS (SELECT *, row_number() OVER (ORDER BY seq_no) - 1 AS Transaction_ID FROM r)
+"""

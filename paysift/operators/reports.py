@@ -16,7 +16,8 @@ from paysift.functions.columns import (amount_band, hour_of_day, money_mean, mon
                                        sim_day)
 from paysift.schemas import STANDARD_TYPES
 
-FRAUD = F.col("isFraud") == 1
+def _fraud():
+    return F.col("isFraud") == 1
 
 
 def top_k(df: DataFrame, k: int, order: list, rank_col: str = "rank") -> DataFrame:
@@ -29,7 +30,7 @@ def top_k(df: DataFrame, k: int, order: list, rank_col: str = "rank") -> DataFra
 def type_fraud_rates(records: DataFrame) -> DataFrame:
     """Per stored type spelling: records, frauds, fraud rate, volume and mean amount."""
     return (records.where(F.col("type").isNotNull()).groupBy("type")
-            .agg(F.count(F.lit(1)).alias("tx_count"), F.count_if(FRAUD).alias("fraud_count"),
+            .agg(F.count(F.lit(1)).alias("tx_count"), F.count_if(_fraud()).alias("fraud_count"),
                  money_sum("amount").alias("volume"), money_mean("amount").alias("avg_amount"))
             .select("type", "tx_count", "fraud_count",
                     percent("fraud_count", "tx_count").alias("fraud_rate"), "volume", "avg_amount"))
@@ -96,10 +97,10 @@ def fraud_account_exposure(records: DataFrame) -> DataFrame:
     """Accounts on either side of a fraud record, with fraud counts and amounts by role."""
     sent, received = F.col("sent"), ~F.col("sent")
     return (_account_roles(records).groupBy("Account_ID")
-            .agg(F.count_if(sent & FRAUD).alias("fraud_sent"),
-                 F.count_if(received & FRAUD).alias("fraud_received"),
-                 money_sum(F.when(sent & FRAUD, F.col("amount"))).alias("fraud_amount_sent"),
-                 money_sum(F.when(received & FRAUD, F.col("amount"))).alias("fraud_amount_received"),
+            .agg(F.count_if(sent & _fraud()).alias("fraud_sent"),
+                 F.count_if(received & _fraud()).alias("fraud_received"),
+                 money_sum(F.when(sent & _fraud(), F.col("amount"))).alias("fraud_amount_sent"),
+                 money_sum(F.when(received & _fraud(), F.col("amount"))).alias("fraud_amount_received"),
                  F.count_if(F.col("once")).alias("all_records"))
             .where((F.col("fraud_sent") + F.col("fraud_received")) > 0))
 
@@ -128,7 +129,7 @@ def amount_band_fraud(records: DataFrame) -> DataFrame:
     a = F.col("amount")
     return (records.where(a.isNotNull() & ~F.isnan(a))
             .groupBy(amount_band(a).alias("band"))
-            .agg(F.count(F.lit(1)).alias("tx_count"), F.count_if(FRAUD).alias("fraud_count"),
+            .agg(F.count(F.lit(1)).alias("tx_count"), F.count_if(_fraud()).alias("fraud_count"),
                  money_sum(a).alias("volume"))
             .select("band", "tx_count", "fraud_count",
                     percent("fraud_count", "tx_count").alias("fraud_rate"), "volume"))
@@ -138,7 +139,7 @@ def hourly_volume(records: DataFrame) -> DataFrame:
     """Records, volume and frauds per hourly step (late records under their own step)."""
     return (records.where(F.col("step").isNotNull()).groupBy("step")
             .agg(F.count(F.lit(1)).alias("tx_count"), money_sum("amount").alias("volume"),
-                 F.count_if(FRAUD).alias("fraud_count"))
+                 F.count_if(_fraud()).alias("fraud_count"))
             .select("step", hour_of_day("step").alias("Hour_of_Day"), "tx_count", "volume",
                     "fraud_count"))
 
@@ -148,7 +149,7 @@ def hour_of_day_profile(records: DataFrame) -> DataFrame:
     return (records.where(F.col("step").isNotNull())
             .groupBy(hour_of_day("step").alias("Hour_of_Day"))
             .agg(F.count(F.lit(1)).alias("tx_count"), money_sum("amount").alias("volume"),
-                 F.count_if(FRAUD).alias("fraud_count"))
+                 F.count_if(_fraud()).alias("fraud_count"))
             .withColumn("fraud_rate", percent("fraud_count", "tx_count")))
 
 
@@ -157,7 +158,7 @@ def daily_totals(records: DataFrame) -> DataFrame:
     return (records.where(F.col("step").isNotNull())
             .groupBy(sim_day("step").alias("day"))
             .agg(F.count(F.lit(1)).alias("tx_count"), money_sum("amount").alias("volume"),
-                 F.count_if(FRAUD).alias("fraud_count"),
+                 F.count_if(_fraud()).alias("fraud_count"),
                  F.countDistinct("nameOrig").alias("distinct_senders")))
 
 

@@ -54,8 +54,9 @@ def skew_safe_lookup(left: DataFrame, left_key: str, right: DataFrame, right_key
     salt_expr = (F.xxhash64(F.col(salt_source) if isinstance(salt_source, str) else salt_source)
                  if salt_source is not None else F.xxhash64(*[F.col(c) for c in left.columns]))
     wanted = hot.select(F.col(hot.columns[0]).alias("_sk_want"))
-    hot_rows = (right.join(F.broadcast(wanted), F.col(right_key).eqNullSafe(F.col("_sk_want")),
-                           "left_semi")
+    # Hot keys and the null key (a dimension's null member) are served from the broadcast side.
+    hot_match = right.join(F.broadcast(wanted), F.col(right_key) == F.col("_sk_want"), "left_semi")
+    hot_rows = (hot_match.unionByName(right.where(F.col(right_key).isNull()))
                 .select(F.col(right_key).alias("_sk_hkey"), F.lit(True).alias("_sk_hot"),
                         *[F.col(src).alias(f"_sk_h_{i}") for i, (src, _) in enumerate(values)]))
     marked = left.join(F.broadcast(hot_rows), F.col(left_key).eqNullSafe(F.col("_sk_hkey")), "left")

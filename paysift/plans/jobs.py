@@ -144,3 +144,106 @@ def balance_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_drain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers and cash-outs that empty the sender's balance."""
     return quality.balance_drain_events(_records(spark, data_dir))
+
+
+# --- warehouse ---------------------------------------------------------------
+
+def _built_warehouse(spark: SparkSession, data_dir: str, limit: int | None = None,
+                     label: str = "warehouse"):
+    """Build the star schema of the log and write it to a fresh warehouse folder."""
+    from paysift.plans import warehouse as wh
+    from paysift.session import new_run_dir
+    built = wh.build_warehouse(read_txn_log(spark, data_dir), limit=limit)
+    return wh.write_warehouse(built, new_run_dir(spark, label))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star schema of the whole log; returns the written fact table."""
+    return _built_warehouse(spark, data_dir).fact_transaction
+
+
+def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Development star schema of the first 100,000 records by arrival."""
+    return _built_warehouse(spark, data_dir, limit=100_000, label="sample_warehouse").fact_transaction
+
+
+def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One surrogate key per account seen on either side."""
+    return _built_warehouse(spark, data_dir).dim_account
+
+
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One key per observed step, by first appearance."""
+    return _built_warehouse(spark, data_dir).dim_time
+
+
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with account keys resolved back to IDs."""
+    from paysift.plans import warehouse as wh
+    return wh.star_join(_built_warehouse(spark, data_dir))
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paysift.operators import features
+    from paysift.plans import warehouse as wh
+    return features.analytics_base_table(wh.star_join(_built_warehouse(spark, data_dir)))
+
+
+def analytics_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table, exported as headered CSV and read back."""
+    from paysift.sources.sinks import read_features_csv, write_features_csv
+    from paysift.session import new_run_dir
+    path = new_run_dir(spark, "analytics_base_table")
+    write_features_csv(_features(spark, data_dir), path)
+    return read_features_csv(spark, path)
+
+
+def sender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sender profiles (count and mean amount), read back from their table."""
+    from paysift.operators import features
+    from paysift.session import new_run_dir, target_partitions
+    path = new_run_dir(spark, "sender_profiles")
+    features.write_profiles(features.sender_profiles(_features(spark, data_dir)), path,
+                            target_partitions(spark))
+    return spark.read.parquet(path)
+
+
+def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 transactions most unusual for their sender."""
+    from paysift.operators import features
+    return features.unusual_transactions(_features(spark, data_dir))
+
+
+def first_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1,000 distinct senders by first appearance."""
+    from paysift.operators import features
+    return features.first_senders(_features(spark, data_dir))
+
+
+def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 latest transactions, also emitted as JSON records."""
+    from paysift.operators import dashboard
+    from paysift.session import new_run_dir
+    wh_tables = _built_warehouse(spark, data_dir)
+    recent = dashboard.recent_transactions(wh_tables.fact_transaction, wh_tables.dim_account)
+    path = new_run_dir(spark, "recent_transactions")
+    dashboard.write_json_records(recent, path)
+    return spark.read.schema(recent.schema).json(path)
+
+
+def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest transactions as the dashboard prints them."""
+    from paysift.operators import dashboard
+    wh_tables = _built_warehouse(spark, data_dir)
+    return dashboard.transaction_report(
+        dashboard.recent_transactions(wh_tables.fact_transaction, wh_tables.dim_account))
+
+
+def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the warehouse tables and of the feature table."""
+    from paysift.operators import features
+    from paysift.plans import warehouse as wh
+    built = _built_warehouse(spark, data_dir)
+    tables = built.tables()
+    tables["analytics_base_table"] = features.analytics_base_table(wh.star_join(built))
+    return wh.row_counts(tables)
