@@ -41,13 +41,18 @@ def profiles_from_log(records: DataFrame) -> DataFrame:
     return named.unionByName(nulls)
 
 
-def request_features(valid: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Model inputs for valid parsed requests: profile figures or cold-start defaults."""
+def request_features(valid: DataFrame, profiles: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Model inputs for valid parsed requests: profile figures or cold-start defaults.
+
+    ``hot`` lists the busiest sender IDs; by default they are counted from the
+    requests themselves (a stream passes a static list instead).
+    """
     prof = profiles.select(F.col("Sender_ID").alias("sender_id"),
                            F.col("sender_tx_count").alias("_p_count"),
                            F.col("sender_avg_amount").alias("_p_avg"),
                            F.lit(True).alias("_p_known"))
-    hot = hot_keys(valid.select("sender_id"), "sender_id")
+    if hot is None:
+        hot = hot_keys(valid.select("sender_id"), "sender_id")
     joined = skew_safe_lookup(valid, "sender_id", prof, "sender_id",
                               [("_p_count", "_p_count"), ("_p_avg", "_p_avg"), ("_p_known", "_p_known")],
                               hot, salt_source="request_id")
@@ -60,11 +65,12 @@ def request_features(valid: DataFrame, profiles: DataFrame) -> DataFrame:
             .drop("_p_count", "_p_avg", "_p_known"))
 
 
-def score_parsed(parsed: DataFrame, profiles: DataFrame, model: PipelineModel) -> DataFrame:
+def score_parsed(parsed: DataFrame, profiles: DataFrame, model: PipelineModel,
+                 hot: DataFrame | None = None) -> DataFrame:
     """One scored or rejected row per parsed request (``error`` null when valid)."""
     valid = parsed.where(F.col("error").isNull())
     rejected = parsed.where(F.col("error").isNotNull())
-    featured = request_features(valid, profiles).drop("known")
+    featured = request_features(valid, profiles, hot).drop("known")
     # Rejected rows pass the model with harmless inputs; their outputs are nulled below.
     harmless = rejected.select(
         *[c for c in parsed.columns if c not in ("type", "amount")],

@@ -247,3 +247,39 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = built.tables()
     tables["analytics_base_table"] = features.analytics_base_table(wh.star_join(built))
     return wh.row_counts(tables)
+
+
+# --- approximate figures and incremental loads ---------------------------------
+
+def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct senders, receivers and accounts."""
+    from paysift.operators import approx
+    return approx.approx_distinct_accounts(read_txn_log(spark, data_dir))
+
+
+def approx_daily_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct senders per simulated day."""
+    from paysift.operators import approx
+    return approx.approx_daily_senders(read_txn_log(spark, data_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount percentiles per standard type."""
+    from paysift.operators import approx
+    return approx.approx_amount_quantiles(_records(spark, data_dir))
+
+
+def approx_top_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers that hold at least 1% of all records."""
+    from paysift.operators import approx
+    return approx.top_receivers_share(_records(spark, data_dir))
+
+
+def account_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier account dimension extended in place with the log's new accounts."""
+    from paysift.plans import incremental
+    from paysift.session import new_run_dir
+    from paysift.sources.tables import read_known_accounts
+    return incremental.account_key_upsert(read_known_accounts(spark, data_dir),
+                                          read_txn_log(spark, data_dir),
+                                          new_run_dir(spark, "account_key_upsert"))

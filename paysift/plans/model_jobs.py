@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from paysift.ml import metrics, model, scoring, split
 from paysift.operators import features
+from paysift.operators.features import ABT_FROM_NUMBERED_SQL
+from paysift.operators.records import NUMBERED_RECORDS_CTE
 from paysift.operators.records import clean_money, distinct_records
 from paysift.plans import warehouse as wh
 from paysift.session import new_run_dir, workspace_root
@@ -193,3 +195,45 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch run: warehouse, feature table (CSV), model and stats document."""
     from paysift.plans.refresh import full_refresh as run
     return run(read_txn_log(spark, data_dir), new_run_dir(spark, "full_refresh"))
+
+
+_ABT_SQL = f"{NUMBERED_RECORDS_CTE}, {ABT_FROM_NUMBERED_SQL}"
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH {_ABT_SQL}, {split.STRATIFIED_SPLIT_FROM_ABT_SQL}
+SELECT Transaction_ID, isFraud, split FROM sp
+"""
+
+CLASS_WEIGHT_SQL = f"""
+WITH {_ABT_SQL}, {split.STRATIFIED_SPLIT_FROM_ABT_SQL},
+t AS (SELECT count(*) AS train_rows, count(*) FILTER (WHERE isFraud = 1) AS train_frauds
+      FROM sp WHERE split = 'train')
+SELECT train_rows, train_frauds, train_rows - train_frauds AS train_nonfrauds,
+       (train_rows - train_frauds)::DOUBLE / train_frauds AS fraud_weight
+FROM t
+"""
+
+FEATURE_MATRIX_SQL = f"""
+WITH {_ABT_SQL},
+cats AS (SELECT list(DISTINCT type ORDER BY type) AS c FROM abt)
+SELECT Transaction_ID,
+       list_transform(c, lambda x: CASE WHEN x = type THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+         || [amount, CAST(sender_tx_count AS DOUBLE), sender_avg_amount, amount_vs_avg] AS features,
+       isFraud
+FROM abt, cats
+"""
+
+FULL_REFRESH_SQL = f"""
+WITH {_ABT_SQL},
+c AS (SELECT count(*) AS n FROM n),
+acc AS (SELECT count(DISTINCT a) + max(CASE WHEN a IS NULL THEN 1 ELSE 0 END) AS k
+        FROM (SELECT nameOrig AS a FROM n UNION ALL SELECT nameDest FROM n)),
+st AS (SELECT count(DISTINCT step) + max(CASE WHEN step IS NULL THEN 1 ELSE 0 END) AS k FROM n)
+SELECT 'dim_account' AS artifact, CAST(k AS BIGINT) AS rows FROM acc
+UNION ALL SELECT 'dim_time', CAST(k AS BIGINT) FROM st
+UNION ALL SELECT 'fact_transaction', n FROM c
+UNION ALL SELECT 'analytics_base_table', n FROM c
+UNION ALL SELECT 'training_rows', CAST(n - ceil(0.2 * n) AS BIGINT) FROM c
+UNION ALL SELECT 'test_rows', CAST(ceil(0.2 * n) AS BIGINT) FROM c
+UNION ALL SELECT 'global_stats', 1 FROM c
+"""

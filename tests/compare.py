@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -12,6 +13,8 @@ TABLES = ("txn_log", "log_lines", "score_requests", "known_accounts")
 def _norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else repr(v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
