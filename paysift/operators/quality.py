@@ -60,6 +60,22 @@ def raw_type_spellings(records: DataFrame) -> DataFrame:
                     is_standard_type("type").alias("is_standard"), "count"))
 
 
+def audit_condition():
+    """Records the balance audit looks at: standard type, amount and balances all finite."""
+    eligible = is_standard_type("type")
+    for c in MONEY_COLUMNS:
+        eligible = eligible & _finite(c)
+    return eligible
+
+
+def drain_condition(tolerance: float = 0.005):
+    """A transfer or cash-out whose amount is the sender's whole balance, leaving zero."""
+    return (F.col("type").isin("TRANSFER", "CASH_OUT") & _finite("amount") & _finite("oldbalanceOrg")
+            & _finite("newbalanceOrig") & (F.col("amount") > 0)
+            & (F.abs(F.col("amount") - F.col("oldbalanceOrg")) <= tolerance)
+            & (F.col("newbalanceOrig") == 0))
+
+
 def balance_mismatch_audit(records: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Records whose balances do not move by the amount paid."""
     cash_in = F.col("type") == "CASH_IN"
@@ -69,10 +85,7 @@ def balance_mismatch_audit(records: DataFrame, tolerance: float = 0.005) -> Data
     error_dest = (F.when(F.col("nameDest").startswith("M"), F.lit(None).cast("double"))
                   .when(cash_in, F.col("newbalanceDest") - F.col("oldbalanceDest") + amount)
                   .otherwise(F.col("newbalanceDest") - F.col("oldbalanceDest") - amount))
-    eligible = is_standard_type("type")
-    for c in MONEY_COLUMNS:
-        eligible = eligible & _finite(c)
-    audited = (records.where(eligible)
+    audited = (records.where(audit_condition())
                .select("seq_no", "type", "amount", error_orig.alias("error_orig"),
                        error_dest.alias("error_dest")))
     return audited.where((F.abs("error_orig") > tolerance)
@@ -81,11 +94,7 @@ def balance_mismatch_audit(records: DataFrame, tolerance: float = 0.005) -> Data
 
 def balance_drain_events(records: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Transfers and cash-outs that empty the sender's whole balance."""
-    drains = (F.col("type").isin("TRANSFER", "CASH_OUT") & _finite("amount") & _finite("oldbalanceOrg")
-              & _finite("newbalanceOrig") & (F.col("amount") > 0)
-              & (F.abs(F.col("amount") - F.col("oldbalanceOrg")) <= tolerance)
-              & (F.col("newbalanceOrig") == 0))
-    return records.where(drains).select("seq_no", "step", "type", "nameOrig", "nameDest", "amount",
+    return records.where(drain_condition(tolerance)).select("seq_no", "step", "type", "nameOrig", "nameDest", "amount",
                                         "isFraud")
 
 

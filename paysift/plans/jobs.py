@@ -10,35 +10,50 @@ and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift.operators import quality, records, reports, stats
 from paysift.sources.tables import read_txn_log
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.distinct_records(read_txn_log(spark, data_dir))
+def _records(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Records of the log, optionally only those meeting ``where``.
+
+    Copies of a record are identical, so a condition on its columns can be
+    applied before the dedup shuffle: it is pushed into the Parquet scan and
+    only matching rows are shuffled.
+    """
+    log = read_txn_log(spark, data_dir)
+    return records.distinct_records(log if where is None else log.where(where))
+
+
+def _not_null(*cols: str):
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 # --- reports over the records of the log -----------------------------------
 
 def type_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate, volume and mean amount per stored type spelling."""
-    return reports.type_fraud_rates(_records(spark, data_dir))
+    return reports.type_fraud_rates(_records(spark, data_dir, _not_null("type")))
 
 
 def top_senders_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 senders who sent the most money."""
-    return reports.top_senders_by_volume(_records(spark, data_dir))
+    return reports.top_senders_by_volume(_records(spark, data_dir, _not_null("nameOrig")))
 
 
 def top_receivers_by_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 receivers that received the most money."""
-    return reports.top_receivers_by_inflow(_records(spark, data_dir))
+    return reports.top_receivers_by_inflow(_records(spark, data_dir, _not_null("nameDest")))
 
 
 def merchant_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant: payments, distinct payers, money and step range."""
-    return reports.merchant_inflows(_records(spark, data_dir))
+    return reports.merchant_inflows(_records(spark, data_dir, F.col("nameDest").startswith("M")))
 
 
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,32 +68,32 @@ def fraud_account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender: records of each transaction type."""
-    return reports.sender_type_mix(_records(spark, data_dir))
+    return reports.sender_type_mix(_records(spark, data_dir, _not_null("nameOrig")))
 
 
 def sender_hourly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 busiest sender-hours."""
-    return reports.sender_hourly_bursts(_records(spark, data_dir))
+    return reports.sender_hourly_bursts(_records(spark, data_dir, _not_null("nameOrig", "step")))
 
 
 def amount_band_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate by order of magnitude of the amount."""
-    return reports.amount_band_fraud(_records(spark, data_dir))
+    return reports.amount_band_fraud(_records(spark, data_dir, _not_null("amount") & ~F.isnan("amount")))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, volume and frauds per hourly step."""
-    return reports.hourly_volume(_records(spark, data_dir))
+    return reports.hourly_volume(_records(spark, data_dir, _not_null("step")))
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per hour of day across all days."""
-    return reports.hour_of_day_profile(_records(spark, data_dir))
+    return reports.hour_of_day_profile(_records(spark, data_dir, _not_null("step")))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per simulated day: records, volume, frauds and distinct senders."""
-    return reports.daily_totals(_records(spark, data_dir))
+    return reports.daily_totals(_records(spark, data_dir, _not_null("step")))
 
 
 # --- dashboard statistics ----------------------------------------------------
@@ -93,7 +108,7 @@ def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per type spelling, most frequent first."""
-    return stats.type_distribution(_records(spark, data_dir))
+    return stats.type_distribution(_records(spark, data_dir, _not_null("type")))
 
 
 def fraud_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,17 +148,17 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored type spelling with its canonical form and count."""
-    return quality.raw_type_spellings(_records(spark, data_dir))
+    return quality.raw_type_spellings(_records(spark, data_dir, _not_null("type")))
 
 
 def balance_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose balances do not reconcile with the amount."""
-    return quality.balance_mismatch_audit(_records(spark, data_dir))
+    return quality.balance_mismatch_audit(_records(spark, data_dir, quality.audit_condition()))
 
 
 def balance_drain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers and cash-outs that empty the sender's balance."""
-    return quality.balance_drain_events(_records(spark, data_dir))
+    return quality.balance_drain_events(_records(spark, data_dir, quality.drain_condition()))
 
 
 # --- warehouse ---------------------------------------------------------------
@@ -177,16 +192,20 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built_warehouse(spark, data_dir).dim_time
 
 
+def _stored_warehouse(spark: SparkSession, data_dir: str):
+    from paysift.plans.model_jobs import stored_warehouse
+    return stored_warehouse(spark, data_dir)
+
+
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows with account keys resolved back to IDs."""
+    """Fact rows of the stored warehouse with account keys resolved back to IDs."""
     from paysift.plans import warehouse as wh
-    return wh.star_join(_built_warehouse(spark, data_dir))
+    return wh.star_join(_stored_warehouse(spark, data_dir))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from paysift.operators import features
-    from paysift.plans import warehouse as wh
-    return features.analytics_base_table(wh.star_join(_built_warehouse(spark, data_dir)))
+    from paysift.plans.model_jobs import feature_table
+    return feature_table(spark, data_dir)
 
 
 def analytics_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +243,7 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 latest transactions, also emitted as JSON records."""
     from paysift.operators import dashboard
     from paysift.session import new_run_dir
-    wh_tables = _built_warehouse(spark, data_dir)
+    wh_tables = _stored_warehouse(spark, data_dir)
     recent = dashboard.recent_transactions(wh_tables.fact_transaction, wh_tables.dim_account)
     path = new_run_dir(spark, "recent_transactions")
     dashboard.write_json_records(recent, path)
@@ -234,18 +253,17 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest transactions as the dashboard prints them."""
     from paysift.operators import dashboard
-    wh_tables = _built_warehouse(spark, data_dir)
+    wh_tables = _stored_warehouse(spark, data_dir)
     return dashboard.transaction_report(
         dashboard.recent_transactions(wh_tables.fact_transaction, wh_tables.dim_account))
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the warehouse tables and of the feature table."""
-    from paysift.operators import features
     from paysift.plans import warehouse as wh
-    built = _built_warehouse(spark, data_dir)
+    built = _stored_warehouse(spark, data_dir)
     tables = built.tables()
-    tables["analytics_base_table"] = features.analytics_base_table(wh.star_join(built))
+    tables["analytics_base_table"] = _features(spark, data_dir)
     return wh.row_counts(tables)
 
 

@@ -8,7 +8,6 @@ scoring service reads the model the training job saved.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,37 +19,26 @@ from paysift.operators.features import ABT_FROM_NUMBERED_SQL
 from paysift.operators.records import NUMBERED_RECORDS_CTE
 from paysift.operators.records import clean_money, distinct_records
 from paysift.plans import warehouse as wh
-from paysift.session import new_run_dir, workspace_root
+from paysift.plans.artifacts import stored as _stored
+from paysift.session import new_run_dir
 from paysift.sources import requests as rq
 from paysift.sources.tables import read_score_requests, read_txn_log
 
-_BUILT: dict[tuple[str, str, str], str] = {}
-
-
-def _artifact_dir(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{workspace_root(spark)}/artifacts/{digest}"
-
-
-def _stored(spark: SparkSession, data_dir: str, name: str, build) -> str:
-    """Path of artifact ``name`` for ``data_dir``; ``build(path)`` writes it the first time."""
-    key = (workspace_root(spark), data_dir.rstrip("/"), name)
-    if key not in _BUILT:
-        path = f"{_artifact_dir(spark, data_dir)}/{name}"
-        build(path)
-        _BUILT[key] = path
-    return _BUILT[key]
-
-
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the whole log (warehouse built and star-joined first)."""
     def build(path: str) -> None:
-        built = wh.write_warehouse(wh.build_warehouse(read_txn_log(spark, data_dir)),
-                                   f"{path}_warehouse")
+        built = stored_warehouse(spark, data_dir)
         features.analytics_base_table(wh.star_join(built)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(_stored(spark, data_dir, "analytics_base_table", build))
 
 
+def stored_warehouse(spark: SparkSession, data_dir: str) -> wh.Warehouse:
+    """The warehouse of the whole log, built once per session and data folder."""
+    def build(path: str) -> None:
+        wh.write_warehouse(wh.build_warehouse(read_txn_log(spark, data_dir)), path)
+    return wh.open_warehouse(spark, _stored(spark, data_dir, "warehouse", build))
+
+
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their ``split`` (seed 42, 20% test)."""
     def build(path: str) -> None:
