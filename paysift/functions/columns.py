@@ -44,10 +44,6 @@ def money_mean(c: str | Column) -> Column:
     return money_sum_exact(c).cast("double") / F.nullif(F.count(clean), F.lit(0))
 
 
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def percent(part: str | Column, whole: str | Column) -> Column:
     """100 * part / whole as a double, null when whole is 0."""
     return (F.lit(100.0) * col(part)) / F.nullif(col(whole), F.lit(0))

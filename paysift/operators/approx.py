@@ -1,7 +1,8 @@
 """Fast estimates over the whole log: distinct accounts, daily senders, quantiles, heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), which merges
-fixed-size sketches per partition instead of shuffling the values; quantiles
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, stored as one
+compact binary value), which merge per partition instead of shuffling the
+values; quantiles
 use the Greenwald-Khanna summaries of ``percentile_approx``.  Heavy hitters are
 counted exactly with partial aggregation, a single pass whose error is zero.
 """
@@ -14,30 +15,33 @@ from pyspark.sql import functions as F
 from paysift.schemas import STANDARD_TYPES
 from paysift.functions.columns import sim_day
 
-# Relative standard deviation of the distinct-count sketches (allowed error is 2%).
-DISTINCT_RSD = 0.005
+# log2 of the sketch's register count: 2^16 registers give a relative standard
+# error of about 0.4%, well inside the 2% allowed.
+SKETCH_LG_K = 16
 # Rank accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct_estimate(c) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("double")
+
+
 def approx_distinct_accounts(txns: DataFrame) -> DataFrame:
     """Estimated distinct senders, receivers and accounts on either side, in one pass."""
     roles = F.explode(F.array(F.struct(F.lit(True).alias("sender"), F.col("nameOrig").alias("id")),
                               F.struct(F.lit(False).alias("sender"), F.col("nameDest").alias("id"))))
     sides = txns.select(roles.alias("r")).select("r.sender", "r.id")
     return sides.agg(
-        F.approx_count_distinct(F.when(F.col("sender"), F.col("id")), DISTINCT_RSD)
-        .cast("double").alias("senders_est"),
-        F.approx_count_distinct(F.when(~F.col("sender"), F.col("id")), DISTINCT_RSD)
-        .cast("double").alias("receivers_est"),
-        F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("accounts_est"))
+        _distinct_estimate(F.when(F.col("sender"), F.col("id"))).alias("senders_est"),
+        _distinct_estimate(F.when(~F.col("sender"), F.col("id"))).alias("receivers_est"),
+        _distinct_estimate(F.col("id")).alias("accounts_est"))
 
 
 def approx_daily_senders(txns: DataFrame) -> DataFrame:
     """Estimated distinct senders per simulated day."""
     return (txns.where(F.col("step").isNotNull() & F.col("nameOrig").isNotNull())
             .groupBy(sim_day("step").alias("day"))
-            .agg(F.approx_count_distinct("nameOrig", DISTINCT_RSD).cast("double").alias("senders_est")))
+            .agg(_distinct_estimate(F.col("nameOrig")).alias("senders_est")))
 
 
 def approx_amount_quantiles(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.session import target_partitions, workspace_root
+from paysift.session import workspace_root
 
 _PART = "_np_part"
 _POS = "_np_pos"
@@ -34,9 +34,11 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], id_col: str,
     """
     spark = df.sparkSession
     workspace_root(spark)
-    n = partitions or target_partitions(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *cols)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged ranges stay contiguous and in order.
+    by_range = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged = (by_range
               .sortWithinPartitions(*cols)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()

@@ -18,10 +18,6 @@ from paysift.schemas import MONEY_COLUMNS
 # along the arrival order (see ``late_records``).
 ORDER_BUCKET_ROWS = 1 << 22
 
-TXN_COLUMNS = ("seq_no", "step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
-               "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud")
-
-
 def distinct_records(txns: DataFrame) -> DataFrame:
     """One row per distinct ``seq_no``; columns unchanged (NaN stays NaN)."""
     return txns.dropDuplicates(["seq_no"])

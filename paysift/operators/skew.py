@@ -63,7 +63,11 @@ def skew_safe_lookup(left: DataFrame, left_key: str, right: DataFrame, right_key
     spread = F.col("_sk_hot").isNotNull() | F.col(left_key).isNull()
     marked = marked.withColumn(
         "_sk_salt", F.when(spread, F.pmod(salt_expr, F.lit(buckets)) + 1).otherwise(F.lit(0)))
-    cold = right.select(F.col(right_key).alias("_sk_ckey"), F.lit(0).alias("_sk_csalt"),
+    # The dimension side's salt is 0 for every real key.  It is written as an
+    # expression of the key, not a literal, so that the optimizer keeps it as a
+    # join key and the shuffle hashes on (key, salt).
+    cold_salt = F.when(F.col(right_key).isNull(), F.lit(-1)).otherwise(F.lit(0))
+    cold = right.select(F.col(right_key).alias("_sk_ckey"), cold_salt.alias("_sk_csalt"),
                         *[F.col(src).alias(f"_sk_c_{i}") for i, (src, _) in enumerate(values)])
     joined = marked.join(
         cold, (F.col(left_key) == F.col("_sk_ckey")) & (F.col("_sk_salt") == F.col("_sk_csalt")), "left")

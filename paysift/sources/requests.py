@@ -25,6 +25,7 @@ FIELDS = ("sender_id", "receiver_id", "type", "amount")
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
+# Reasons a request is rejected, in the order they are checked.
 REJECTION_REASONS = ("no_body", "bad_json", "missing_field", "bad_type", "bad_amount")
 
 
