@@ -112,11 +112,17 @@ def build_warehouse(txns: DataFrame, limit: int | None = None) -> Warehouse:
 
 
 def write_warehouse(warehouse: Warehouse, out_dir: str) -> Warehouse:
-    """Write the three tables as Parquet, replacing earlier versions, and reopen them."""
+    """Write the three tables as Parquet, replacing earlier versions, and reopen them.
+
+    The row count of each table written is reported in ``out_dir/row_counts``.
+    A failing write raises, so the job fails with it.
+    """
     spark = warehouse.fact_transaction.sparkSession
     for name, df in warehouse.tables().items():
         df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    return open_warehouse(spark, out_dir)
+    written = open_warehouse(spark, out_dir)
+    row_counts(written.tables()).write.mode("overwrite").parquet(f"{out_dir}/row_counts")
+    return written
 
 
 def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
