@@ -3,7 +3,7 @@
 The warehouse, the feature table, the split and the trained model are built
 by the first job that needs them and written under the session's workspace;
 later jobs of the same session read them back, as downstream jobs read what
-the load job wrote.  Jobs whose contract is to rebuild (the warehouse build
+the load job wrote.  Jobs whose purpose is to rebuild (the warehouse build
 itself, the full refresh) always build anew.
 """
 

@@ -1,6 +1,6 @@
 """Declared schemas of the input tables and of the tables the jobs write.
 
-Column names follow the payment switch's data contract, including the real
+Column names follow the payment switch's data format, including the real
 spelling ``oldbalanceOrg`` next to ``newbalanceOrig``.
 """
 
