@@ -95,7 +95,10 @@ def score_parsed(parsed: DataFrame, profiles: DataFrame, model: PipelineModel,
 
 def cold_start_share(features: DataFrame) -> DataFrame:
     """Per UTC date of receipt: valid requests, requests from unknown senders, and their share."""
-    return (features.groupBy(F.to_date("received_at").alias("day"))
+    # The calendar date in UTC, whatever the session's time zone.
+    session_zone = features.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_date = F.to_date(F.to_utc_timestamp("received_at", session_zone))
+    return (features.groupBy(utc_date.alias("day"))
             .agg(F.count(F.lit(1)).alias("valid_requests"),
                  F.count_if(~F.col("known")).alias("new_sender_requests"))
             .withColumn("new_sender_percent",

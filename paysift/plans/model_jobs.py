@@ -225,3 +225,33 @@ UNION ALL SELECT 'training_rows', CAST(n - ceil(0.2 * n) AS BIGINT) FROM c
 UNION ALL SELECT 'test_rows', CAST(ceil(0.2 * n) AS BIGINT) FROM c
 UNION ALL SELECT 'global_stats', 1 FROM c
 """
+
+_REQUEST_FEATURES_SQL_CTE = f"""
+{_ABT_SQL},
+prof AS (SELECT Sender_ID, max(sender_tx_count) AS c, max(sender_avg_amount) AS a
+         FROM abt GROUP BY Sender_ID),
+{rq.REQUESTS_VALIDATED_CTE},
+rf0 AS (SELECT p.request_id, p.received_at, p.sender_id, p.type, p.amount,
+               prof.Sender_ID IS NOT NULL AS known, prof.c, prof.a
+        FROM parsed p LEFT JOIN prof ON p.sender_id = prof.Sender_ID WHERE p.error IS NULL),
+rf AS (SELECT request_id, received_at, sender_id, type, amount, known,
+              CAST(CASE WHEN known THEN c ELSE 1 END AS BIGINT) AS sender_tx_count,
+              CASE WHEN known THEN a ELSE amount END AS sender_avg_amount
+       FROM rf0)
+"""
+
+REQUEST_FEATURES_SQL = f"""
+WITH {_REQUEST_FEATURES_SQL_CTE}
+SELECT request_id, sender_id, type, amount, known, sender_tx_count, sender_avg_amount,
+       CASE WHEN sender_avg_amount + 1 = 0 THEN 0.0 ELSE amount / (sender_avg_amount + 1) END
+         AS amount_vs_avg
+FROM rf
+"""
+
+COLD_START_SHARE_SQL = f"""
+WITH {_REQUEST_FEATURES_SQL_CTE}
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS valid_requests,
+       count(*) FILTER (WHERE NOT known) AS new_sender_requests,
+       100.0::DOUBLE * count(*) FILTER (WHERE NOT known) / count(*) AS new_sender_percent
+FROM rf GROUP BY 1
+"""

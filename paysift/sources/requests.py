@@ -138,3 +138,64 @@ SELECT r.request_id, r.received_at, r.copies,
        coalesce(f.first_id, r.request_id) AS first_request_id
 FROM r LEFT JOIN f ON r.body = f.body
 """
+
+
+# Reference SQL (DuckDB): the validation rules over a view ``score_requests``.
+REQUESTS_VALIDATED_CTE = r"""
+rq AS (SELECT DISTINCT ON (request_id) request_id, received_at, body FROM score_requests),
+rq_json AS (SELECT *, body IS NOT NULL AND json_valid(body) AS ok_json FROM rq),
+rq_obj AS (SELECT *, ok_json AND json_type(CASE WHEN ok_json THEN body END) = 'OBJECT' AS is_obj FROM rq_json),
+rq_kinds AS (SELECT *,
+             json_type(CASE WHEN is_obj THEN body END, '$.sender_id') AS k_sender,
+             json_type(CASE WHEN is_obj THEN body END, '$.receiver_id') AS k_receiver,
+             json_type(CASE WHEN is_obj THEN body END, '$.type') AS k_type,
+             json_type(CASE WHEN is_obj THEN body END, '$.amount') AS k_amount
+      FROM rq_obj),
+rq_amount AS (SELECT *,
+             CASE WHEN k_amount = 'VARCHAR' THEN
+                    CASE WHEN regexp_full_match(trim(json_extract_string(body, '$.amount'), ' '),
+                                                '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                         THEN TRY_CAST(trim(json_extract_string(body, '$.amount'), ' ') AS DOUBLE) END
+                  WHEN k_amount IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN TRY_CAST(json_extract(body, '$.amount') AS DOUBLE) END AS amount_raw
+      FROM rq_kinds),
+rq_valid AS (SELECT *,
+             CASE WHEN body IS NULL THEN 'no_body'
+                  WHEN NOT is_obj THEN 'bad_json'
+                  WHEN k_sender IS NULL OR k_sender = 'NULL' OR k_receiver IS NULL OR k_receiver = 'NULL'
+                       OR k_type IS NULL OR k_type = 'NULL' OR k_amount IS NULL OR k_amount = 'NULL'
+                    THEN 'missing_field'
+                  WHEN k_type <> 'VARCHAR' OR k_sender NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                    THEN 'bad_type'
+                  WHEN amount_raw IS NULL OR NOT isfinite(amount_raw) THEN 'bad_amount' END AS reason
+      FROM rq_amount),
+parsed AS (SELECT request_id, received_at,
+                  CASE WHEN reason IS NULL THEN
+                       CASE WHEN k_sender = 'VARCHAR' THEN json_extract_string(body, '$.sender_id')
+                            ELSE CAST(json_extract(body, '$.sender_id') AS VARCHAR) END END AS sender_id,
+                  CASE WHEN reason IS NULL THEN
+                       CASE WHEN k_receiver = 'VARCHAR' THEN json_extract_string(body, '$.receiver_id')
+                            ELSE CAST(json_extract(body, '$.receiver_id') AS VARCHAR) END END AS receiver_id,
+                  CASE WHEN reason IS NULL THEN upper(json_extract_string(body, '$.type')) END AS type,
+                  CASE WHEN reason IS NULL THEN amount_raw END AS amount,
+                  reason AS error, body
+           FROM rq_valid)
+"""
+
+PARSE_SCORE_REQUESTS_SQL = f"""
+WITH {REQUESTS_VALIDATED_CTE}
+SELECT request_id, received_at, sender_id, receiver_id, type, amount, error FROM parsed
+"""
+
+REQUEST_REJECTIONS_SQL = f"""
+WITH {REQUESTS_VALIDATED_CTE}
+SELECT request_id, received_at, body, error AS reason FROM parsed WHERE error IS NOT NULL
+"""
+
+STREAM_REQUEST_RATES_SQL = f"""
+WITH {REQUESTS_VALIDATED_CTE}
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS window_start,
+       count(*) AS requests, count(*) FILTER (WHERE error IS NULL) AS valid_requests,
+       count(*) FILTER (WHERE error IS NOT NULL) AS rejected_requests
+FROM parsed GROUP BY 1
+"""
