@@ -183,13 +183,13 @@ def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One surrogate key per account seen on either side."""
-    return _built_warehouse(spark, data_dir).dim_account
+    """One surrogate key per account seen on either side (the stored warehouse's dimension)."""
+    return _stored_warehouse(spark, data_dir).dim_account
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One key per observed step, by first appearance."""
-    return _built_warehouse(spark, data_dir).dim_time
+    """One key per observed step, by first appearance (the stored warehouse's dimension)."""
+    return _stored_warehouse(spark, data_dir).dim_time
 
 
 def _stored_warehouse(spark: SparkSession, data_dir: str):
