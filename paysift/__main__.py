@@ -4,7 +4,8 @@
 
 JOB is any job name of ``paysift.plans.jobs``, ``paysift.plans.intake`` or
 ``paysift.plans.model_jobs`` (for example ``global_stats`` or
-``train_fraud_model``).  Without ``--out`` the first rows are shown.
+``train_fraud_model``).  With ``--out`` the result is published as the newest
+version of the table at PATH; without it the first rows are shown.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import argparse
 
 from paysift.plans import intake, jobs, model_jobs
 from paysift.session import build_session
+from paysift.sources.sinks import write_version
 
 MODULES = (jobs, intake, model_jobs)
 
@@ -37,10 +39,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = find_job(args.job)(spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
-        if args.format == "csv":
-            writer = writer.option("header", "true")
-        getattr(writer, args.format)(args.out)
+        options = {"header": "true"} if args.format == "csv" else {}
+        print(write_version(result, args.out, args.format, **options))
     else:
         result.show(args.show, truncate=False)
 

@@ -41,11 +41,6 @@ def transaction_report(recent: DataFrame) -> DataFrame:
         F.when(F.col("isFraud") == 1, F.lit("Yes")).otherwise(F.lit("No")).alias("fraud_text"))
 
 
-def write_json_records(df: DataFrame, path: str) -> None:
-    """One JSON object per row, null fields kept as null."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-
-
 _RECENT = """
 rt AS (SELECT row_number() OVER (ORDER BY Transaction_ID DESC) AS rank, Transaction_ID, type,
               amount, nameOrig AS Sender_ID, nameDest AS Receiver_ID, isFraud

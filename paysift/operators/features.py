@@ -76,8 +76,9 @@ def sender_profiles(abt: DataFrame) -> DataFrame:
 
 def write_profiles(profiles: DataFrame, path: str, partitions: int) -> None:
     """Store profiles sorted by Sender_ID, so point lookups prune files and row groups."""
-    (profiles.repartitionByRange(partitions, "Sender_ID").sortWithinPartitions("Sender_ID")
-     .write.mode("overwrite").parquet(path))
+    from paysift.sources.sinks import write_version
+    write_version(profiles.repartitionByRange(partitions, "Sender_ID").sortWithinPartitions("Sender_ID"),
+                  path)
 
 
 def unusual_transactions(abt: DataFrame, k: int = 20) -> DataFrame:

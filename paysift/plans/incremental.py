@@ -24,7 +24,8 @@ MERGED_FACT_COLUMNS = ("seq_no", "step", "Sender_Account_Key", "Receiver_Account
 
 
 def seed_table(rows: DataFrame, table_dir: str) -> None:
-    rows.write.mode("overwrite").parquet(f"{table_dir}/seed")
+    """Seed a stored table; a table that is already seeded keeps its rows."""
+    rows.write.mode("ignore").parquet(f"{table_dir}/seed")
 
 
 def read_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
@@ -52,7 +53,7 @@ def upsert_accounts(spark: SparkSession, dim_dir: str, log: DataFrame) -> int:
     added = new_accounts(log_accounts(log), dim)
     count = added.count()
     if count:
-        added.write.mode("overwrite").parquet(f"{dim_dir}/load-{uuid.uuid4().hex[:12]}")
+        added.write.parquet(f"{dim_dir}/load-{uuid.uuid4().hex[:12]}")
     return count
 
 
@@ -83,8 +84,7 @@ def merge_fact_batch(batch: DataFrame, dim_dir: str, fact_dir: str) -> int:
     if count:
         dim = read_table(spark, dim_dir, schemas.DIM_ACCOUNT)
         keyed = resolve_account_keys(fresh, dim, salt_source="seq_no")
-        (keyed.select(*MERGED_FACT_COLUMNS).write.mode("overwrite")
-         .parquet(f"{fact_dir}/load-{uuid.uuid4().hex[:12]}"))
+        keyed.select(*MERGED_FACT_COLUMNS).write.parquet(f"{fact_dir}/load-{uuid.uuid4().hex[:12]}")
     return count
 
 
@@ -94,7 +94,7 @@ def empty_fact_table(spark: SparkSession, fact_dir: str) -> None:
         ("Receiver_Account_Key", "bigint"), ("type", "string"), ("amount", "double"),
         ("oldbalanceOrg", "double"), ("newbalanceOrig", "double"), ("oldbalanceDest", "double"),
         ("newbalanceDest", "double"), ("isFraud", "int")))
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{fact_dir}/seed")
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{fact_dir}/seed")
 
 
 def read_facts(spark: SparkSession, fact_dir: str) -> DataFrame:

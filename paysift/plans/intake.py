@@ -9,6 +9,7 @@ from paysift.operators.numbering import dense_index
 from paysift.plans import warehouse as wh
 from paysift.session import new_run_dir
 from paysift.sources import csv_feed
+from paysift.sources.sinks import read_latest, write_version
 from paysift.sources import requests as rq
 from paysift.sources.tables import read_log_lines, read_score_requests
 
@@ -26,10 +27,10 @@ def ingest_feed(lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     spark = lines.sparkSession
     lines = csv_feed.distinct_lines(lines)
     classified = csv_feed.classify_lines(lines).checkpoint(eager=True)
-    csv_feed.good_rows(classified).write.mode("overwrite").parquet(f"{out_dir}/rows")
-    csv_feed.bad_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    csv_feed.file_summary(lines, classified).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("rows", "quarantine", "summary")}
+    write_version(csv_feed.good_rows(classified), f"{out_dir}/rows")
+    write_version(csv_feed.bad_lines(classified), f"{out_dir}/quarantine")
+    write_version(csv_feed.file_summary(lines, classified), f"{out_dir}/summary")
+    return {name: read_latest(spark, f"{out_dir}/{name}") for name in ("rows", "quarantine", "summary")}
 
 
 def csv_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that fail validation, written to a quarantine table and read back."""
     path = new_run_dir(spark, "request_rejections")
-    rq.request_rejections(read_score_requests(spark, data_dir)).write.mode("overwrite").parquet(path)
+    rq.request_rejections(read_score_requests(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 

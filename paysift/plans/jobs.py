@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import quality, records, reports, stats
+from paysift.sources.sinks import read_latest, write_json_records
 from paysift.sources.tables import read_txn_log
 
 
@@ -127,7 +128,7 @@ def dedup_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with redelivered copies removed, written as a table and read back."""
     from paysift.session import new_run_dir
     path = new_run_dir(spark, "dedup_log")
-    _records(spark, data_dir).write.mode("overwrite").parquet(path)
+    _records(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -224,7 +225,7 @@ def sender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "sender_profiles")
     features.write_profiles(features.sender_profiles(_features(spark, data_dir)), path,
                             target_partitions(spark))
-    return spark.read.parquet(path)
+    return read_latest(spark, path)
 
 
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +247,8 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     wh_tables = _stored_warehouse(spark, data_dir)
     recent = dashboard.recent_transactions(wh_tables.fact_transaction, wh_tables.dim_account)
     path = new_run_dir(spark, "recent_transactions")
-    dashboard.write_json_records(recent, path)
-    return spark.read.schema(recent.schema).json(path)
+    write_json_records(recent, path)
+    return read_latest(spark, path, "json", schema=recent.schema)
 
 
 def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from paysift.operators.records import clean_money, distinct_records
 from paysift.plans import warehouse as wh
 from paysift.plans.artifacts import stored as _stored
 from paysift.session import new_run_dir
+from paysift.sources.sinks import read_latest, write_version
 from paysift.sources import requests as rq
 from paysift.sources.tables import read_score_requests, read_txn_log
 
@@ -28,7 +29,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of the whole log (warehouse built and star-joined first)."""
     def build(path: str) -> None:
         built = stored_warehouse(spark, data_dir)
-        features.analytics_base_table(wh.star_join(built)).write.mode("overwrite").parquet(path)
+        features.analytics_base_table(wh.star_join(built)).write.parquet(path)
     return spark.read.parquet(_stored(spark, data_dir, "analytics_base_table", build))
 
 
@@ -42,7 +43,7 @@ def stored_warehouse(spark: SparkSession, data_dir: str) -> wh.Warehouse:
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with their ``split`` (seed 42, 20% test)."""
     def build(path: str) -> None:
-        split.stratified_split(feature_table(spark, data_dir)).write.mode("overwrite").parquet(path)
+        split.stratified_split(feature_table(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(_stored(spark, data_dir, "split", build))
 
 
@@ -66,12 +67,12 @@ def train_and_evaluate(splits: DataFrame, out_dir: str, **params) -> TrainedMode
     model.save(fitted, f"{out_dir}/model")
     test_rows = splits.where(F.col("split") == "test")
     scored = model.predict(model.load(f"{out_dir}/model"), test_rows)
-    (scored.select("Transaction_ID", "isFraud", "is_fraud", "risk_score")
-     .write.mode("overwrite").parquet(f"{out_dir}/test_scores"))
-    test_scores = spark.read.parquet(f"{out_dir}/test_scores")
+    write_version(scored.select("Transaction_ID", "isFraud", "is_fraud", "risk_score"),
+                  f"{out_dir}/test_scores")
+    test_scores = read_latest(spark, f"{out_dir}/test_scores")
     pairs = test_scores.select(F.col("isFraud").alias("actual"), F.col("is_fraud").alias("predicted"))
-    metrics.classification_report(pairs).write.mode("overwrite").parquet(f"{out_dir}/classification_report")
-    metrics.confusion_matrix(pairs).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+    write_version(metrics.classification_report(pairs), f"{out_dir}/classification_report")
+    write_version(metrics.confusion_matrix(pairs), f"{out_dir}/confusion_matrix")
     return TrainedModel(f"{out_dir}/model", test_scores, weight)
 
 
@@ -83,7 +84,7 @@ def trained(spark: SparkSession, data_dir: str) -> TrainedModel:
         holder["run"] = train_and_evaluate(split_table(spark, data_dir), path)
     out_dir = _stored(spark, data_dir, "training", build)
     weight = holder["run"].fraud_weight if "run" in holder else None
-    return TrainedModel(f"{out_dir}/model", spark.read.parquet(f"{out_dir}/test_scores"), weight)
+    return TrainedModel(f"{out_dir}/model", read_latest(spark, f"{out_dir}/test_scores"), weight)
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         records = clean_money(distinct_records(read_txn_log(spark, data_dir)))
         from paysift.session import target_partitions
         features.write_profiles(scoring.profiles_from_log(records), path, target_partitions(spark))
-    return spark.read.parquet(_stored(spark, data_dir, "profiles", build))
+    return read_latest(spark, _stored(spark, data_dir, "profiles", build))
 
 
 # --- queries -------------------------------------------------------------------
@@ -147,7 +148,7 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = trained(spark, data_dir)
     scored = model.predict(model.load(run.model_path), feature_table(spark, data_dir))
     path = new_run_dir(spark, "rescore_log")
-    scored.select("Transaction_ID", "isFraud", "is_fraud", "risk_score").write.mode("overwrite").parquet(path)
+    scored.select("Transaction_ID", "isFraud", "is_fraud", "risk_score").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -175,7 +176,7 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scoring.score_parsed(_parsed_requests(spark, data_dir), profiles(spark, data_dir),
                                   model.load(run.model_path))
     path = new_run_dir(spark, "score_transactions")
-    scored.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    scored.write.option("ignoreNullFields", "false").json(path)
     return spark.read.schema(scored.schema).json(path)
 
 

@@ -29,6 +29,7 @@ from paysift.operators.records import NUMBERED_RECORDS_CTE as _NUMBERED
 from paysift.operators.records import clean_money, distinct_records
 from paysift.operators.skew import hot_keys, skew_safe_lookup
 from paysift.schemas import FACT_COLUMNS
+from paysift.sources.sinks import read_latest, write_version
 
 # Dim_Time is broadcast only up to this many rows (about a century of hours).
 MAX_BROADCAST_DIM_TIME_ROWS = 1_000_000
@@ -112,21 +113,22 @@ def build_warehouse(txns: DataFrame, limit: int | None = None) -> Warehouse:
 
 
 def write_warehouse(warehouse: Warehouse, out_dir: str) -> Warehouse:
-    """Write the three tables as Parquet, replacing earlier versions, and reopen them.
+    """Publish the three tables as Parquet, replacing earlier versions, and reopen them.
 
     The row count of each table written is reported in ``out_dir/row_counts``.
     A failing write raises, so the job fails with it.
     """
     spark = warehouse.fact_transaction.sparkSession
     for name, df in warehouse.tables().items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        write_version(df, f"{out_dir}/{name}")
     written = open_warehouse(spark, out_dir)
-    row_counts(written.tables()).write.mode("overwrite").parquet(f"{out_dir}/row_counts")
+    write_version(row_counts(written.tables()), f"{out_dir}/row_counts")
     return written
 
 
 def open_warehouse(spark: SparkSession, out_dir: str) -> Warehouse:
-    return Warehouse(*[spark.read.parquet(f"{out_dir}/{name}") for name in WAREHOUSE_TABLES])
+    """The newest published version of each warehouse table under ``out_dir``."""
+    return Warehouse(*[read_latest(spark, f"{out_dir}/{name}") for name in WAREHOUSE_TABLES])
 
 
 def register_views(warehouse: Warehouse) -> None:

@@ -1,23 +1,67 @@
-"""Writers and readers for exported tables."""
+"""Writers and readers for stored tables.
+
+A stored table is a folder of versions.  Writing adds a new version folder
+and then records it in the table's manifest (an append-only list), so a
+reader always sees the newest complete version, a failed write leaves the
+table as it was, and nothing earlier is ever deleted: "replacing" a table
+means publishing a newer version of it.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift import schemas
 
+MANIFEST = "_manifest"
+
 # Keep text fields exactly as they are: Spark's CSV writer trims by default.
-_CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-              "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
+    """Publish ``df`` as the newest version of the table at ``table_dir``; returns its folder."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir}/v={version}"
+    df.write.format(fmt).options(**options).save(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(
+        f"{table_dir}/{MANIFEST}")
+    return path
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str:
+    """Folder of the newest published version of the table at ``table_dir``."""
+    newest = spark.read.parquet(f"{table_dir}/{MANIFEST}").agg(F.max("version")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"no published version under {table_dir}")
+    return f"{table_dir}/v={newest}"
+
+
+def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", schema=None,
+                **options) -> DataFrame:
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(latest_version(spark, table_dir))
 
 
 def write_features_csv(abt: DataFrame, path: str) -> None:
-    """The feature table as headered CSV without an index column, replacing earlier output."""
-    abt.select(*schemas.ABT_COLUMNS).write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    """Publish the feature table as headered CSV without an index column."""
+    write_version(abt.select(*schemas.ABT_COLUMNS), path, "csv", **CSV_WRITE)
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the exported feature table back with its declared schema (bound by header)."""
-    raw = (spark.read.option("header", "true").option("enforceSchema", "false")
-           .schema(schemas.ABT).csv(path))
+    raw = read_latest(spark, path, "csv", schema=schemas.ABT, header="true", enforceSchema="false")
     return raw.select(*schemas.ABT_COLUMNS)
+
+
+def write_json_records(df: DataFrame, path: str) -> None:
+    """Publish one JSON object per row, null fields kept as null."""
+    write_version(df.coalesce(1), path, "json", ignoreNullFields="false")

@@ -9,7 +9,7 @@ from paysift.operators import stats
 from paysift.operators.records import distinct_records
 from paysift.plans import warehouse as wh
 from paysift.session import new_run_dir
-from paysift.sources.sinks import read_features_csv, write_features_csv
+from paysift.sources.sinks import read_features_csv, read_latest, write_features_csv, write_version
 from paysift.sources.tables import read_txn_csv
 
 from test_golden import ROWS
@@ -56,16 +56,15 @@ def test_csv_log_many_splits(spark):
 
 def test_sql_over_stored_warehouse(spark, data_root):
     d = f"{data_root}/sf0.001"
-    built = wh.write_warehouse(wh.build_warehouse(spark.read.parquet(f"{d}/txn_log.parquet")),
-                               new_run_dir(spark, "wh"))
+    out = new_run_dir(spark, "wh")
+    built = wh.write_warehouse(wh.build_warehouse(spark.read.parquet(f"{d}/txn_log.parquet")), out)
     wh.register_views(built)
     by_sql = spark.sql(wh.LATEST_TRANSACTIONS_BY_NAME_SQL).collect()
     from paysift.operators.dashboard import recent_transactions
     by_api = recent_transactions(built.fact_transaction, built.dim_account).orderBy("rank").collect()
     assert [(r.Transaction_ID, r.Sender_ID, r.Receiver_ID) for r in by_sql] == \
         [(r.Transaction_ID, r.Sender_ID, r.Receiver_ID) for r in by_api]
-    counts = {r.table_name: r.row_count for r in spark.read.parquet(
-        f"{built.fact_transaction.inputFiles()[0].rsplit('/', 2)[0]}/row_counts").collect()}
+    counts = {r.table_name: r.row_count for r in read_latest(spark, f"{out}/row_counts").collect()}
     assert counts["fact_transaction"] == built.fact_transaction.count()
 
 
@@ -83,3 +82,12 @@ def test_feature_csv_and_stats_json_round_trip(spark, data_root):
     doc = stats.global_stats(distinct_records(log))
     stats.write_stats_document(doc, doc_path)
     assert stats.read_stats_document(spark, doc_path).collect() == doc.collect()
+
+
+def test_publishing_keeps_earlier_versions(spark):
+    path = new_run_dir(spark, "versions")
+    first = write_version(spark.range(3), path)
+    second = write_version(spark.range(5), path)
+    assert first != second
+    assert read_latest(spark, path).count() == 5
+    assert spark.read.parquet(first).count() == 3
