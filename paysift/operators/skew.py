@@ -16,9 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the rows; at most
-# 1 / HOT_SHARE keys can qualify, which bounds the broadcast table.
+# A key is hot when it holds at least this share of the rows, or at least
+# HOT_ROWS rows, whichever is lower: no cold key sends more than HOT_ROWS rows
+# to one task.  At most max(1 / HOT_SHARE, rows / HOT_ROWS) keys can qualify
+# (two thousand, or a hundred thousand at a trillion rows), which bounds the
+# broadcast table.
 HOT_SHARE = 1.0 / 2000
+HOT_ROWS = 10_000_000
 # Salt values a hot key's rows are spread over in the shuffle join.
 SALT_BUCKETS = 64
 
@@ -37,7 +41,7 @@ def hot_keys(df: DataFrame, key: str, total_rows: int | None = None,
         counted = df.select(key, F.col(count_col))
     if total_rows is None:
         total_rows = counted.agg(F.sum(count_col)).first()[0] or 0
-    threshold = max(2, int(total_rows * share))
+    threshold = max(2, min(int(total_rows * share), HOT_ROWS))
     return counted.where(F.col(count_col) >= threshold).select(key)
 
 
