@@ -78,7 +78,13 @@ def merge_fact_batch(batch: DataFrame, dim_dir: str, fact_dir: str) -> int:
     spark = batch.sparkSession
     records = clean_money(distinct_records(batch)).checkpoint(eager=True)
     upsert_accounts(spark, dim_dir, records)
-    existing = spark.read.parquet(f"{fact_dir}/*").select("seq_no")
+    low, high = records.agg(F.min("seq_no"), F.max("seq_no")).first()
+    if low is None:
+        return 0
+    # Only stored rows in the batch's seq_no range can collide; the range filter
+    # reaches the Parquet scan, which skips files and row groups outside it.
+    existing = (spark.read.parquet(f"{fact_dir}/*").select("seq_no")
+                .where(F.col("seq_no").between(low, high)))
     fresh = records.join(existing, "seq_no", "left_anti").checkpoint(eager=True)
     count = fresh.count()
     if count:
