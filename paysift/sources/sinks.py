@@ -37,7 +37,8 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options
 
 def latest_version(spark: SparkSession, table_dir: str) -> str:
     """Folder of the newest published version of the table at ``table_dir``."""
-    newest = spark.read.parquet(f"{table_dir}/{MANIFEST}").agg(F.max("version")).first()[0]
+    manifest = spark.read.schema("version string").parquet(f"{table_dir}/{MANIFEST}")
+    newest = manifest.agg(F.max("version")).first()[0]
     if newest is None:
         raise FileNotFoundError(f"no published version under {table_dir}")
     return f"{table_dir}/v={newest}"
