@@ -57,8 +57,9 @@ def _line_keys(min_chars: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(k1.view(np.int64)), pa.array(k2.view(np.int64)),
                      batch["doc_id"].take(pa.array(owner + texts.first)),
+                     batch["text_key"].take(pa.array(owner + texts.first)),
                      pa.array(line_no.astype(np.int32)), pa.array(first)],
-                    ["k1", "k2", "doc_id", "line_no", "first"])
+                    ["k1", "k2", "doc_id", "text_key", "line_no", "first"])
     return run
 
 
@@ -83,19 +84,22 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS,
     Returns ``row`` (the input row as a struct), ``kept_text``, ``n_lines`` (before
     dropping) and ``n_dropped``.
     """
+    # Rows that repeat a doc_id with another text have lines of their own.
+    text_key = F.xxhash64("text").alias("text_key")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    keys = stored(docs.select("doc_id", "text").mapInArrow(
+    keys = stored(docs.select("doc_id", "text", text_key).mapInArrow(
         _line_keys(min_chars),
-        f"k1 bigint, k2 bigint, doc_id {kind}, line_no int, first boolean"), "line_keys")
+        f"k1 bigint, k2 bigint, doc_id {kind}, text_key bigint, line_no int, first boolean"), "line_keys")
     shared = stored(keys.groupBy("k1", "k2").agg(
         F.sum(F.col("first").cast("bigint")).alias("n_docs"), F.count(F.lit(1)).alias("n_rows"),
         F.max("doc_id").alias("keeper")).where(F.col("n_docs") >= min_docs), "shared_lines")
     drops = (join_counted(keys, shared, ["k1", "k2"], "n_rows", "doc_id")
              .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-             .groupBy("doc_id").agg(F.collect_set("line_no").alias("drop"))
-             .withColumnRenamed("doc_id", "drop_id"))
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
-    joined = rows.join(drops, F.col("doc_id").eqNullSafe(F.col("drop_id")), "left")
+             .groupBy(F.col("doc_id").alias("drop_id"), F.col("text_key").alias("drop_key"))
+             .agg(F.collect_set("line_no").alias("drop")))
+    rows = docs.select("doc_id", text_key, F.struct(*docs.columns).alias("row"))
+    joined = rows.join(drops, F.col("doc_id").eqNullSafe(F.col("drop_id"))
+                       & (F.col("text_key") == F.col("drop_key")), "left")
     result = (StructType().add("row", rows.schema["row"].dataType).add("kept_text", StringType())
               .add("n_lines", LongType()).add("n_dropped", LongType()))
     return joined.select("row", "drop").mapInArrow(_without_lines, result)
