@@ -15,6 +15,7 @@ result; other columns pass unchanged, except ``ids``, which is replaced.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +24,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -163,9 +164,10 @@ def encode_texts(vocabulary: Vocabulary, pattern: regex.Pattern, texts: list[str
         yield list(chain.from_iterable(map(vocabulary.cache.__getitem__, found)))
 
 
-def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """The rank file (one base64 token and its rank per line), read through Spark."""
-    return "\n".join(r.value for r in spark.read.text(path).collect()).encode()
+def read_rank_file(path: str) -> bytes:
+    """The rank file (one base64 token and its rank per line), read where the job is started."""
+    with open(path, "rb") as file:
+        return file.read()
 
 
 def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -202,3 +204,28 @@ def decode(rows: DataFrame, rank_file: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, data], [*batch.schema.names, "decoded"])
 
     return rows.mapInArrow(run, StructType([*rows.schema.fields]).add("decoded", BinaryType()))
+
+
+def digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """Per document (doc_id, text) its number of tokens and digests of the ids and the decoded bytes.
+
+    ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(shared.value)
+        for batch in batches:
+            count, coded, decoded = [], [], []
+            for ids in batch["ids"]:
+                values = ids.values.to_numpy()
+                count.append(len(values))
+                coded.append(hashlib.sha256(values.astype("<u4").tobytes()).hexdigest())
+                decoded.append(hashlib.sha256(decode_ids(vocabulary, values.tolist())).hexdigest())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(count, pa.int64()), pa.array(coded, pa.string()),
+                 pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encode(docs, rank_file).select("doc_id", "ids").mapInArrow(
+        run, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

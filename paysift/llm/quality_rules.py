@@ -31,8 +31,8 @@ from paysift.llm.text import LOWER, Texts, lines, mix, ngrams, repeated, slices,
 BUCKETS = 1 << 17
 MAX_TRUSTED = 20_000
 # Mean log ratio per gram that a document must reach.
-THRESHOLD = -0.5
-SMOOTHING = 0.5
+THRESHOLD = -0.25
+SMOOTHING = 3.0
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 SYMBOLS = np.zeros(256, bool)
@@ -77,11 +77,11 @@ def gram_scores(docs: DataFrame, trusted: list, buckets: int = BUCKETS) -> np.nd
     # One row per bucket at most reaches the driver.
     counts = (docs.select("doc_id", "text").mapInArrow(count, "gram bigint, corpus bigint, good bigint")
               .groupBy("gram").agg(F.sum("corpus").alias("corpus"), F.sum("good").alias("good")).toPandas())
-    share = np.full((2, buckets), SMOOTHING)
-    share[0, counts["gram"]] += counts["corpus"]
-    share[1, counts["gram"]] += counts["good"]
-    share /= share.sum(axis=1, keepdims=True)
-    return np.log(share[1] / share[0])
+    corpus, good = np.zeros(buckets), np.zeros(buckets)
+    corpus[counts["gram"]], good[counts["gram"]] = counts["corpus"], counts["good"]
+    # Rare grams say little: the smoothing draws their ratio towards 1.
+    expected = corpus * good.sum() / max(1.0, corpus.sum())
+    return np.log((good + SMOOTHING) / (expected + SMOOTHING))
 
 
 def _rules(texts: Texts) -> list[np.ndarray]:
