@@ -42,7 +42,8 @@ PERCENT = 90
 CENTRE_ROUNDS = 3
 
 
-def _shingle_sets(n: int):
+def _shingle_sets(n: int, percent: int | None = None):
+    """Per text its set's name and size, and the set's signatures, or the set itself without ``percent``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"]):
@@ -59,15 +60,17 @@ def _shingle_sets(n: int):
                     if not len(found) and len(few):
                         found = ngrams(few, np.zeros(len(few), np.int64), len(few))[0]
                     sets.append(found.view(np.int64))
-                keys = [(int(np.bitwise_xor.reduce(mix(x.view(np.uint64)))), int(x.view(np.uint64).sum()))
-                        if len(x) else (0, 0) for x in sets]
-                signed = np.array(keys, np.uint64).view(np.int64).reshape(-1, 2)
+                # Two sums over a set name it: equal sets have equal names.
+                name = np.concatenate([mix(x.view(np.uint64)).sum(keepdims=True)
+                                       + mix(x.view(np.uint64).sum(keepdims=True)) for x in sets]).view(np.int64)
+                size = np.array([len(x) for x in sets], np.int64)
+                if percent:
+                    sets = [signatures(x, percent) if len(x) else x for x in sets]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(signed[:, 0]),
-                     pa.array(signed[:, 1]), pa.array(np.diff(offsets).astype(np.int64)),
+                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(name), pa.array(size),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))],
-                    ["doc_id", "k1", "k2", "n_shingles", "shingles"])
+                    ["doc_id", "node", "n_shingles", "shingles"])
     return run
 
 
@@ -116,18 +119,6 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
-def _signature_rows(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 256):
-                part = batch.slice(i, 256)
-                keys = [signatures(x.values.to_numpy(), percent) for x in part["shingles"]]
-                node = np.repeat(part["node"].to_numpy(), [len(x) for x in keys])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys)), pa.array(node)], ["signature", "node"])
-    return run
-
-
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,22 +174,24 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
     Documents are linked when 100 * shared n-grams >= ``percent`` * all their n-grams.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = stored(docs.select("doc_id", "text").mapInArrow(
-        _shingle_sets(n), f"doc_id {kind}, k1 bigint, k2 bigint, n_shingles bigint, shingles array<bigint>"),
-        "shingle_sets")
-    # Equal sets are one node, named by its smallest document.
-    nodes = (rows.where("n_shingles > 0 and doc_id is not null").groupBy("k1", "k2")
-             .agg(F.min("doc_id").alias("first_id")))
-    members = rows.select("doc_id", "k1", "k2", "n_shingles")
-    nodes = stored(nodes.select("k1", "k2", F.xxhash64("k1", "k2").alias("node"), "first_id"), "nodes")
-    firsts = nodes.select("node", "k1", "k2", F.col("first_id").alias("doc_id"))
-    sets = stored(rows.join(firsts, ["doc_id", "k1", "k2"]).dropDuplicates(["node"])
-                  .select("node", "n_shingles", "shingles"), "node_sets")
-    index = stored(sets.select("node", "shingles").mapInArrow(
-        _signature_rows(percent), "signature bigint, node bigint"), "signatures")
+    columns = f"doc_id {kind}, node bigint, n_shingles bigint, shingles array<bigint>"
+    texts = docs.select("doc_id", "text")
+    rows = stored(texts.mapInArrow(_shingle_sets(n, percent), columns)
+                  .withColumnRenamed("shingles", "signatures"), "set_signatures")
+    members = rows.select("doc_id", "node", "n_shingles")
+    # Equal sets are one node, known by its smallest document.
+    full = rows.where("n_shingles > 0 and doc_id is not null")
+    nodes = stored(full.groupBy("node").agg(F.min("doc_id").alias("first_id")), "nodes")
+    firsts = nodes.select("node", F.col("first_id").alias("doc_id"))
+    index = full.join(firsts, ["node", "doc_id"], "left_semi").select("node", F.explode("signatures").alias("signature"))
     shared = index.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
-    index = stored(index.join(shared, "signature"), "shared_signatures")
-    groups = stored(sets.select("node", F.col("node").alias("grp")), "groups")
+    index = stored(index.join(shared, "signature").distinct(), "shared_signatures")
+    # Whole sets are needed only where signatures meet.
+    met = firsts.join(index.select("node").distinct(), "node", "left_semi")
+    sets = stored(texts.join(met.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingle_sets(n), columns)
+                  .join(met, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
+                  .select("node", "n_shingles", "shingles"), "node_sets")
+    groups = sets.select("node", F.col("node").alias("grp"))
 
     for turn in range(CENTRE_ROUNDS):
         # The same few sets become centres of all signatures of a group of near copies.
@@ -206,8 +199,10 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
         placed = index.join(groups, "node")
         centre = placed.groupBy("signature").agg(F.min(order).alias("c"), F.min("grp").alias("low"),
                                                  F.max("grp").alias("high")).where("low <> high")
-        pairs = (placed.join(centre, "signature").where("grp <> c.grp")
-                 .select(F.col("node").alias("a"), F.col("c.node").alias("b")).distinct())
+        pairs = stored(placed.join(centre, "signature").where("grp <> c.grp")
+                       .select(F.col("node").alias("a"), F.col("c.node").alias("b")).distinct(), "pairs")
+        if pairs.isEmpty():
+            break
         groups = _merge(groups, _verified(pairs, sets, percent))
 
     # What is still apart is compared pair by pair.
@@ -219,8 +214,10 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
              .select(F.col("node").alias("a"), "b").distinct())
     groups = _merge(groups, _verified(pairs, sets, percent))
 
-    lowest = nodes.join(groups, "node").groupBy("grp").agg(F.min("first_id").alias("component_id"))
-    named = nodes.join(groups, "node").join(lowest, "grp").select("k1", "k2", "component_id")
-    return (members.join(named, ["k1", "k2"], "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-                    .alias("component_id")))
+    placed = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("grp", "node").alias("grp"))
+    lowest = placed.groupBy("grp").agg(F.min("first_id").alias("component_id"))
+    named = placed.join(lowest, "grp").select("node", "component_id")
+    # Empty sets share a name, but link nothing.
+    linked = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    return members.join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.when(linked, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
