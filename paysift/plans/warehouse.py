@@ -138,18 +138,6 @@ def register_views(warehouse: Warehouse) -> None:
     warehouse.fact_transaction.createOrReplaceTempView("Fact_Transaction")
 
 
-# The dashboard's latest-transactions query, written against the registered views.
-LATEST_TRANSACTIONS_BY_NAME_SQL = """
-SELECT T.Transaction_ID, T.type, T.amount, S.Account_ID AS Sender_ID, R.Account_ID AS Receiver_ID,
-       T.isFraud
-FROM Fact_Transaction T
-JOIN Dim_Account S ON T.Sender_Account_Key = S.Account_Key
-JOIN Dim_Account R ON T.Receiver_Account_Key = R.Account_Key
-ORDER BY T.Transaction_ID DESC
-LIMIT 20
-"""
-
-
 def star_join(warehouse: Warehouse) -> DataFrame:
     """Fact rows with both account keys turned back into sender and receiver IDs."""
     fact, dims = warehouse.fact_transaction, warehouse.dim_account

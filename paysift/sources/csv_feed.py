@@ -38,7 +38,7 @@ GOOD_COLUMNS = ("file_name", "line_no") + tuple(name for name, _ in PAYMENT_FIEL
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, "\r\\z", "")
 
 
 def _unquote(field: Column) -> Column:

@@ -22,7 +22,7 @@ from paysift.operators.skew import hot_keys, skew_safe_lookup
 FIELDS = ("sender_id", "receiver_id", "type", "amount")
 
 # Plain or exponent notation of a finite decimal number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 # Reasons a request is rejected, in the order they are checked.
