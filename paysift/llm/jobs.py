@@ -27,7 +27,7 @@ def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 200-byte strings that occur elsewhere: sizes and a digest of the rest."""
-    kept = span_dedup.drop_repeated_strings(_table(spark, data_dir, "documents"))
+    kept = span_dedup.drop_repeated_strings(_table(spark, data_dir, "documents").select("doc_id", "text"))
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
     return kept.select("row.doc_id", size.alias("n_bytes"), "n_removed", "n_spans",
                        _sha256("kept").alias("kept_sha256"))
