@@ -1,7 +1,7 @@
 """Job entry points for training, evaluating, saving and applying the fraud model.
 
 The feature table, the split and the trained model are artifacts stored under
-the session's workspace, one set per data folder.  Jobs of one session that
+the session's workspace, one set per state of the log.  Jobs of one session that
 need the same artifact build it once and read it back afterwards, as a
 scoring service reads the model the training job saved.
 """
@@ -34,7 +34,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str) -> wh.Warehouse:
-    """The warehouse of the whole log, built once per session and data folder."""
+    """The warehouse of the whole log, built once per session and state of the log."""
     def build(path: str) -> None:
         wh.write_warehouse(wh.build_warehouse(read_txn_log(spark, data_dir)), path)
     return wh.open_warehouse(spark, _stored(spark, data_dir, "warehouse", build))

@@ -46,6 +46,18 @@ def _is_number(v: Column) -> Column:
     return _kind(v).rlike(_NUMERIC_KINDS)
 
 
+def _document(body: Column) -> Column:
+    """The body as a variant, or null unless all of it is one JSON value.
+
+    The parser ignores what follows a complete value, so the body is parsed as
+    the first of two array elements; the second is found only if nothing else
+    comes between them.
+    """
+    mark = F.md5(body.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant"))
+
+
 def _text(v: Column) -> Column:
     """A string field's value, or a number's JSON text."""
     return F.when(_is_string(v), F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
@@ -65,8 +77,7 @@ def with_validation(requests: DataFrame) -> DataFrame:
     The reason is the first that applies: no_body, bad_json, missing_field,
     bad_type, bad_amount.
     """
-    doc = F.try_parse_json("body")
-    parsed = requests.withColumn("_doc", doc)
+    parsed = requests.withColumn("_doc", _document(F.col("body")))
     fields = {name: F.variant_get(F.col("_doc"), f"$.{name}", "variant") for name in FIELDS}
     missing = None
     for value in fields.values():

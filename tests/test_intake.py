@@ -175,6 +175,17 @@ def test_request_edge_cases(spark):
     assert out[6].sender_id is None and out[6].amount is None
 
 
+def test_body_is_one_json_value(spark):
+    # Made-up request bodies.
+    good = '{"sender_id": %s, "receiver_id": "M1", "type": "transfer", "amount": 5}'
+    bodies = [good % "12", good % "7" + " x", good % "7" + good % "7", good % "7" + ", 1", good % "7" + "]",
+              " " + good % "007", good % '"C7"' + " \n"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id bigint, body string")
+    got = rq.with_validation(df).orderBy("request_id").collect()
+    assert [r.reason for r in got] == [None, *["bad_json"] * 5, None]
+    assert (got[0].sender_id, got[6].sender_id) == ("12", "C7")
+
+
 def test_request_dedup_marks_retries(spark):
     rows = [(1, "2026-12-01 00:00:02", "b"), (2, "2026-12-01 00:00:01", "b"),
             (3, "2026-12-01 00:00:03", None), (3, "2026-12-01 00:00:03", None)]
