@@ -86,20 +86,26 @@ class Vocabulary:
         ids = np.full((len(pieces), width), -1, np.int64)
         for row, piece in zip(ids, pieces):
             row[:len(piece)] = self.byte[np.frombuffer(piece, np.uint8)]
-        live = np.arange(len(pieces))
-        while len(live) and ids.shape[1] > 1:
-            now = ids[live]
-            ranks = self.pair_ranks(now[:, :-1], now[:, 1:])
+        live, now = np.arange(len(pieces)), ids
+        ranks = self.pair_ranks(ids[:, :-1], ids[:, 1:])
+        column = np.arange(width)
+        while len(live) and width > 1:
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(now)), at]
             merging = best < NO_RANK
-            live, now, at, best = live[merging], now[merging], at[merging], best[merging]
-            column = np.arange(now.shape[1])
-            source = np.minimum(column + (column > at[:, None]), now.shape[1] - 1)
-            moved = np.take_along_axis(now, source, axis=1)
-            moved[:, -1] = -1
-            moved[np.arange(len(now)), at] = best
-            ids[live] = moved
+            live, now, ranks, at, best = (x[merging] for x in (live, now, ranks, at, best))
+            row, source = np.arange(len(now)), column + (column > at[:, None])
+            now = np.take_along_axis(now, np.minimum(source, width - 1), axis=1)
+            now[:, -1] = -1
+            now[row, at] = best
+            # Only the pairs on either side of the merged one are new.
+            ranks = np.take_along_axis(ranks, np.minimum(source[:, :-1], width - 2), axis=1)
+            ranks[:, -1] = NO_RANK
+            ranks[row, at] = self.pair_ranks(best, now[row, at + 1])
+            inner = at > 0
+            row, at = row[inner], at[inner]
+            ranks[row, at - 1] = self.pair_ranks(now[row, at - 1], best[inner])
+            ids[live] = now
         for row in ids:
             yield tuple(row[row >= 0].tolist())
 
