@@ -32,6 +32,9 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-"
 # Bits per character that a window must reach, by character class.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
+# Without a digit, long compound words and joined names reach up to 3.92 bits, so random keys must exceed that.
+LETTER_BITS = 3.95
+DIGIT_BITS = 2.6
 # Strings that look random but are no secrets: UUIDs, paths of words, and placeholders.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
            r"|^/?([A-Za-z]+[/_-])+[A-Za-z]*$|(?i:example|placeholder)")
@@ -91,9 +94,11 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
 
 def _random(value: Column) -> Column:
     is_hex = value.rlike("^[0-9a-fA-F]+$")
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
-    limit = F.when(is_hex, F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
-    return F.when(mixed & ~value.rlike(ALLOWED), highest_entropy(value) >= limit).otherwise(F.lit(False))
+    digits = value.rlike("^[0-9]+$")
+    limit = (F.when(digits, F.lit(DIGIT_BITS)).when(~value.rlike("[0-9]"), F.lit(LETTER_BITS))
+             .when(is_hex, F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS)))
+    scored = (digits | value.rlike("[A-Za-z]")) & ~value.rlike(ALLOWED)
+    return F.when(scored, highest_entropy(value) >= limit).otherwise(F.lit(False))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
