@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import (bpe, decontaminate, jaccard_join, licence_scan, quality_rules, secret_scan,
-                         span_dedup)
+                         span_dedup, vector_search)
 from paysift.llm import line_dedup as lines
 
 
@@ -71,3 +71,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold credentials, by kind and position."""
     return secret_scan.secret_spans(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every 50th vector."""
+    return vector_search.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
