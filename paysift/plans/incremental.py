@@ -1,15 +1,12 @@
 """Incremental loads: extending the account dimension and merging log batches by seq_no.
 
-A stored table here is a folder of load folders: ``seed`` for the initial
-rows and one folder per merged batch.  A merge writes its new rows into a
-new folder, so a failed merge leaves the table as it was, and re-merging a
-batch adds nothing because every row it would add is already present.
+A merge adds its new rows to the stored table in one step (see
+``paysift.sources.sinks``), so a failed merge leaves the table as it was, and
+re-merging a batch adds nothing because every row it would add is already present.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +14,7 @@ from paysift import schemas
 from paysift.operators.numbering import dense_index
 from paysift.operators.records import clean_money, distinct_records
 from paysift.operators.skew import hot_keys, skew_safe_lookup
+from paysift.sources.sinks import SEED, add_rows, read_added
 
 MERGED_FACT_COLUMNS = ("seq_no", "step", "Sender_Account_Key", "Receiver_Account_Key", "type",
                        "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest",
@@ -25,11 +23,11 @@ MERGED_FACT_COLUMNS = ("seq_no", "step", "Sender_Account_Key", "Receiver_Account
 
 def seed_table(rows: DataFrame, table_dir: str) -> None:
     """Seed a stored table; a table that is already seeded keeps its rows."""
-    rows.write.mode("ignore").parquet(f"{table_dir}/seed")
+    add_rows(rows, table_dir, SEED)
 
 
 def read_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{table_dir}/*")
+    return read_added(spark, table_dir, schema).drop("batch_id")
 
 
 def new_accounts(accounts: DataFrame, dim: DataFrame) -> DataFrame:
@@ -53,7 +51,7 @@ def upsert_accounts(spark: SparkSession, dim_dir: str, log: DataFrame) -> int:
     added = new_accounts(log_accounts(log), dim)
     count = added.count()
     if count:
-        added.write.parquet(f"{dim_dir}/load-{uuid.uuid4().hex[:12]}")
+        add_rows(added, dim_dir)
     return count
 
 
@@ -83,14 +81,13 @@ def merge_fact_batch(batch: DataFrame, dim_dir: str, fact_dir: str) -> int:
         return 0
     # Only stored rows in the batch's seq_no range can collide; the range filter
     # reaches the Parquet scan, which skips files and row groups outside it.
-    existing = (spark.read.parquet(f"{fact_dir}/*").select("seq_no")
-                .where(F.col("seq_no").between(low, high)))
+    existing = read_added(spark, fact_dir).select("seq_no").where(F.col("seq_no").between(low, high))
     fresh = records.join(existing, "seq_no", "left_anti").checkpoint(eager=True)
     count = fresh.count()
     if count:
         dim = read_table(spark, dim_dir, schemas.DIM_ACCOUNT)
         keyed = resolve_account_keys(fresh, dim, salt_source="seq_no")
-        keyed.select(*MERGED_FACT_COLUMNS).write.parquet(f"{fact_dir}/load-{uuid.uuid4().hex[:12]}")
+        add_rows(keyed.select(*MERGED_FACT_COLUMNS), fact_dir)
     return count
 
 
@@ -100,11 +97,11 @@ def empty_fact_table(spark: SparkSession, fact_dir: str) -> None:
         ("Receiver_Account_Key", "bigint"), ("type", "string"), ("amount", "double"),
         ("oldbalanceOrg", "double"), ("newbalanceOrig", "double"), ("oldbalanceDest", "double"),
         ("newbalanceDest", "double"), ("isFraud", "int")))
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{fact_dir}/seed")
+    seed_table(spark.createDataFrame([], schema), fact_dir)
 
 
 def read_facts(spark: SparkSession, fact_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{fact_dir}/*").select(*MERGED_FACT_COLUMNS)
+    return read_added(spark, fact_dir).select(*MERGED_FACT_COLUMNS)
 
 
 def account_key_upsert(known_accounts: DataFrame, txns: DataFrame, dim_dir: str) -> DataFrame:
