@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.operators import stats
 from paysift.operators.numbering import dense_index
 from paysift.plans import warehouse as wh
 from paysift.session import new_run_dir
-from paysift.sources import csv_feed
-from paysift.sources.sinks import read_latest, write_version
+from paysift.sources import csv_export, csv_feed
+from paysift.sources.sinks import latest_version, publish, read_latest, write_version
 from paysift.sources import requests as rq
 from paysift.sources.tables import read_log_lines, read_score_requests
 
@@ -60,6 +61,32 @@ def csv_warehouse(lines: DataFrame, out_dir: str) -> wh.Warehouse:
     return wh.write_warehouse(wh.build_warehouse_from_log(log), out_dir)
 
 
+def csv_export_refresh(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Load a folder of CSV export files and publish warehouse and statistics together.
+
+    ``out_dir`` receives the three warehouse tables, their row counts, the
+    quarantine and the counts per file (under ``intake``), and the statistics document
+    (``global_stats``), all of the same lines.  A failed run leaves the outputs of the
+    one before in use.  Returns the document; ``open_export`` finds the rest.
+    """
+    def run(path: str) -> None:
+        csv_warehouse(csv_export.read_lines(spark, source_dir), path)
+        good = read_latest(spark, f"{path}/intake/rows")
+        stats.write_stats_document(stats.global_stats(good), f"{path}/global_stats")
+
+    publish(spark, out_dir, run)
+    return open_export(spark, out_dir)["global_stats"]
+
+
+def open_export(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """What the last finished ``csv_export_refresh`` stored in ``out_dir``, by name."""
+    path = latest_version(spark, out_dir)
+    return {**wh.open_warehouse(spark, path).tables(),
+            "quarantine": read_latest(spark, f"{path}/intake/quarantine"),
+            "summary": read_latest(spark, f"{path}/intake/summary"),
+            "global_stats": stats.read_stats_document(spark, f"{path}/global_stats")}
+
+
 def csv_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table built from the CSV export files."""
     built = csv_warehouse(read_log_lines(spark, data_dir), new_run_dir(spark, "csv_warehouse"))

@@ -2,9 +2,9 @@
 
 Each file's first line is its header; columns bind by header name, so files
 with another column order or without ``isFlaggedFraud`` load the same way.
-Parsing is a handful of column expressions: the header travels to the data
-lines with one join on ``file_name`` (a file's lines are shuffled together
-anyway), the line is split on commas outside double quotes with a regular
+Parsing is a handful of column expressions: the header travels to every million
+lines of its file with one join, so that a very long file is spread over many
+tasks, the line is split on commas outside double quotes with a regular
 expression, and each target column picks its field by the header position.
 
 Rules:
@@ -15,7 +15,8 @@ Rules:
 - enclosing double quotes are removed (a doubled quote inside stands for one);
 - '', 'NA', 'null' and 'NaN' are missing values;
 - a line is good when it has as many fields as the header and its integer
-  and money fields parse (money must be finite) or are missing.
+  and money fields parse (money must be finite) or are missing;
+- lines of a file without a first line are bad.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ INTEGER_COLUMNS = ("step", "isFraud", "isFlaggedFraud")
 TEXT_COLUMNS = ("type", "nameOrig", "nameDest")
 # Split on commas that are followed by an even number of double quotes.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 BOM = "\ufeff"
+# Lines of one file that may share a task with their header.
+HEADER_REACH = 1_000_000
 
 GOOD_COLUMNS = ("file_name", "line_no") + tuple(name for name, _ in PAYMENT_FIELDS)
 
@@ -51,24 +54,36 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
+def _cleaned_header(line: Column) -> Column:
+    return F.regexp_replace(_strip_cr(line), f"^{BOM}", "")
+
+
 def headers(lines: DataFrame) -> DataFrame:
-    """Per file: the cleaned header text and names, and whether it had a BOM or CR."""
+    """Per file: the names in its header, and whether it had a BOM or CR."""
     raw = F.col("line")
-    cleaned = F.regexp_replace(_strip_cr(raw), f"^{BOM}", "")
     return (lines.where(F.col("line_no") == 1)
-            .select("file_name", cleaned.alias("header"),
-                    F.split(cleaned, ",").alias("header_columns"),
+            .select("file_name", F.split(_cleaned_header(raw), ",").alias("header_columns"),
                     raw.startswith(BOM).alias("has_bom"), raw.endswith("\r").alias("crlf")))
 
 
+def _with_header(lines: DataFrame) -> DataFrame:
+    """Lines after the first with ``header`` and ``header_columns`` of their file (null if it has none)."""
+    reach = F.floor(F.col("line_no") / HEADER_REACH)
+    files = lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_first"),
+                                           F.max(reach).alias("_last"))
+    copies = files.select("file_name", _cleaned_header(F.col("_first")).alias("header"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), "_last")).alias("_reach"))
+    return (lines.where(F.col("line_no") > 1).withColumn("_reach", reach).join(copies, ["file_name", "_reach"])
+            .drop("_reach").withColumn("header_columns", F.split("header", ",")))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header with its kind: skipped, good or bad, and parsed fields.
 
     Adds ``kind`` ('skipped', 'good', 'bad'), ``reason`` for bad lines, and one
     typed column per payment field.
     """
-    head = headers(lines).select("file_name", "header", "header_columns")
-    body = lines.where(F.col("line_no") > 1).join(head, "file_name", "left")
+    body = _with_header(lines)
     text = _strip_cr(F.col("line"))
     fields = F.transform(F.split(text, SPLIT_OUTSIDE_QUOTES, -1), _unquote)
     body = body.withColumn("_text", text).withColumn("_fields", fields)
@@ -101,9 +116,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         bad_value = bad_value | p
     skipped = (F.trim(F.col("_text")) == "") | (F.col("_text") == F.col("header"))
     field_count_off = F.size("_fields") != F.size("header_columns")
-    kind = (F.when(skipped, F.lit("skipped")).when(field_count_off | bad_value, F.lit("bad"))
+    no_header = F.col("header").isNull()
+    kind = (F.when(skipped, F.lit("skipped")).when(no_header | field_count_off | bad_value, F.lit("bad"))
             .otherwise(F.lit("good")))
     reason = (F.when(skipped, F.lit(None).cast("string"))
+              .when(no_header, F.lit("no_header"))
               .when(field_count_off, F.lit("field_count"))
               .when(bad_value, F.lit("bad_value")))
     return body.select("file_name", "line_no", "line", kind.alias("kind"), reason.alias("reason"),

@@ -34,36 +34,3 @@ def read_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_known_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension of an earlier load."""
     return spark.read.schema(schemas.KNOWN_ACCOUNTS).parquet(table_path(data_dir, "known_accounts"))
-
-
-def read_txn_csv(spark: SparkSession, path: str,
-                 null_tokens: tuple[str, ...] = ("", "NA", "null", "NaN")) -> DataFrame:
-    """A headered CSV export of the log, bound by header name, with ``row_id`` = line position.
-
-    Every column is read as text and cast after selection by name, so files
-    with another column order or extra columns load the same way (a declared
-    CSV schema would bind by position).  ``row_id`` is the 0-based position of
-    the data line across the files in path order, also when a file is read in
-    many splits: splits are ordered by their start offset and lines keep
-    their order inside a split.
-    """
-    from paysift.operators.numbering import dense_index
-    from pyspark.sql import functions as F
-
-    raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .csv(path))
-    missing = [f.name for f in schemas.TXN_LOG.fields if f.name not in raw.columns and f.name != "seq_no"]
-    typed = []
-    for field in schemas.TXN_LOG.fields:
-        if field.name == "seq_no":
-            continue
-        if field.name in missing:
-            typed.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        value = F.when(~F.col(field.name).isin(*null_tokens), F.col(field.name))
-        typed.append(value.try_cast(field.dataType).alias(field.name))
-    placed = raw.select(*typed, F.col("_metadata.file_path").alias("_file"),
-                        F.col("_metadata.file_block_start").alias("_block"),
-                        F.monotonically_increasing_id().alias("_line"))
-    return dense_index(placed, ["_file", "_block", "_line"], "row_id").drop("_file", "_block", "_line")

@@ -9,8 +9,8 @@ from paysift.operators import stats
 from paysift.operators.records import distinct_records
 from paysift.plans import warehouse as wh
 from paysift.session import new_run_dir
+from paysift.sources.csv_export import read_log
 from paysift.sources.sinks import read_features_csv, read_latest, write_features_csv, write_version
-from paysift.sources.tables import read_txn_csv
 
 from test_golden import ROWS
 
@@ -32,7 +32,7 @@ def test_csv_log_binds_by_header_and_keeps_line_order(spark):
     rows = [dict(zip(names, r)) for r in ROWS]
     lines = [tuple(r.get(c, "x") for c in order) for r in rows]
     write_csv(f"{run}/in/part-0.csv", order, lines)
-    log = read_txn_csv(spark, f"{run}/in")
+    log = read_log(spark, f"{run}/in")
     got = {r.row_id: r for r in log.collect()}
     assert sorted(got) == list(range(len(ROWS)))
     for i, row in enumerate(ROWS):
@@ -47,8 +47,8 @@ def test_csv_log_many_splits(spark):
     write_csv(f"{run}/in/part-0.csv", names, rows)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        assert spark.read.option("header", "true").csv(f"{run}/in").rdd.getNumPartitions() > 1
-        log = read_txn_csv(spark, f"{run}/in")
+        assert spark.read.text(f"{run}/in").rdd.getNumPartitions() > 1
+        log = read_log(spark, f"{run}/in")
         assert all(r.row_id == int(r.amount) for r in log.select("row_id", "amount").collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
