@@ -4,7 +4,8 @@
 
 JOB is any job name of ``paysift.plans.jobs``, ``paysift.plans.intake`` or
 ``paysift.plans.model_jobs`` (for example ``global_stats`` or
-``train_fraud_model``).  With ``--out`` the result is published as the newest
+``train_fraud_model``), or ``stored_outputs``, which reports on the last full
+refresh in the folder DATA_DIR.  With ``--out`` the result is published as the newest
 version of the table at PATH; without it the first rows are shown.
 """
 
@@ -12,11 +13,11 @@ from __future__ import annotations
 
 import argparse
 
-from paysift.plans import intake, jobs, model_jobs
+from paysift.plans import intake, jobs, model_jobs, refresh
 from paysift.session import build_session
 from paysift.sources.sinks import write_version
 
-MODULES = (jobs, intake, model_jobs)
+MODULES = (jobs, intake, model_jobs, refresh)
 
 
 def find_job(name: str):

@@ -6,8 +6,8 @@ a mean equal to the request's amount.  The request itself is never added to a
 profile.  ``amount_vs_avg`` uses the same formula as the feature table.
 
 Rejected requests keep one output row: they are given harmless features for
-the model's ``transform`` and their scores are nulled afterwards, so one plan
-serves every row and a bad request never fails a batch or a micro-batch.
+the model's ``transform`` and their scores are nulled afterwards, so every row takes
+the same way and a bad request never fails a batch or a micro-batch.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from paysift.ml.model import predict
 from paysift.operators.features import NULL_SENDER, sender_stats
 from paysift.operators.skew import hot_keys, skew_safe_lookup
 
+# Up to this many distinct senders, a set of requests is sent to the profiles, not the other way round.
+FEW_SENDERS = 100_000
+
 SCORE_COLUMNS = ("request_id", "sender_id", "type", "amount", "sender_tx_count",
                  "sender_avg_amount", "amount_vs_avg", "is_fraud", "risk_score", "error")
 
@@ -41,18 +44,24 @@ def profiles_from_log(records: DataFrame) -> DataFrame:
     return named.unionByName(nulls)
 
 
-def request_features(valid: DataFrame, profiles: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Model inputs for valid parsed requests: profile figures or cold-start defaults.
+def profiles_of(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profiles of the senders in ``requests``, so that few requests do not move all profiles."""
+    senders = requests.where(F.col("sender_id").isNotNull()).select(F.col("sender_id").alias("_s")).distinct()
+    if senders.limit(FEW_SENDERS + 1).count() > FEW_SENDERS:
+        return profiles
+    return profiles.join(F.broadcast(senders), F.col("Sender_ID") == F.col("_s"), "left_semi")
+
+
+def request_features(valid: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Model inputs for parsed requests: profile figures or cold-start defaults.
 
-    ``hot`` lists the busiest sender IDs; by default they are counted from the
-    requests themselves (a stream passes a static list instead).
+    The requests are read several times, so they should be a stored table.
     """
-    prof = profiles.select(F.col("Sender_ID").alias("sender_id"),
+    prof = profiles_of(valid, profiles).select(F.col("Sender_ID").alias("sender_id"),
                            F.col("sender_tx_count").alias("_p_count"),
                            F.col("sender_avg_amount").alias("_p_avg"),
                            F.lit(True).alias("_p_known"))
-    if hot is None:
-        hot = hot_keys(valid.select("sender_id"), "sender_id")
+    hot = hot_keys(valid.select("sender_id"), "sender_id")
     joined = skew_safe_lookup(valid, "sender_id", prof, "sender_id",
                               [("_p_count", "_p_count"), ("_p_avg", "_p_avg"), ("_p_known", "_p_known")],
                               hot, salt_source="request_id")
@@ -65,32 +74,14 @@ def request_features(valid: DataFrame, profiles: DataFrame, hot: DataFrame | Non
             .drop("_p_count", "_p_avg", "_p_known"))
 
 
-def score_parsed(parsed: DataFrame, profiles: DataFrame, model: PipelineModel,
-                 hot: DataFrame | None = None) -> DataFrame:
-    """One scored or rejected row per parsed request (``error`` null when valid)."""
-    valid = parsed.where(F.col("error").isNull())
-    rejected = parsed.where(F.col("error").isNotNull())
-    featured = request_features(valid, profiles, hot).drop("known")
-    # Rejected rows pass the model with harmless inputs; their outputs are nulled below.
-    harmless = rejected.select(
-        *[c for c in parsed.columns if c not in ("type", "amount")],
-        F.lit("").alias("type"), F.lit(0.0).alias("amount"),
-        F.lit(0).cast("bigint").alias("sender_tx_count"), F.lit(0.0).alias("sender_avg_amount"),
-        F.lit(0.0).alias("amount_vs_avg"))
-    rows = featured.unionByName(harmless)
+def score_parsed(parsed: DataFrame, profiles: DataFrame, model: PipelineModel) -> DataFrame:
+    """One scored or rejected row per parsed request (``error`` null when valid); see ``request_features``."""
+    featured = request_features(parsed, profiles)
+    harmless = {"type": F.lit(""), "amount": F.lit(0.0), "sender_avg_amount": F.lit(0.0), "amount_vs_avg": F.lit(0.0)}
+    rows = featured.select(*[F.coalesce(c, harmless[c]).alias(c) if c in harmless else c for c in featured.columns])
     scored = predict(model, rows)
-    ok = F.col("error").isNull()
-    return scored.select(
-        "request_id",
-        F.when(ok, F.col("sender_id")).alias("sender_id"),
-        F.when(ok, F.col("type")).alias("type"),
-        F.when(ok, F.col("amount")).alias("amount"),
-        F.when(ok, F.col("sender_tx_count")).alias("sender_tx_count"),
-        F.when(ok, F.col("sender_avg_amount")).alias("sender_avg_amount"),
-        F.when(ok, F.col("amount_vs_avg")).alias("amount_vs_avg"),
-        F.when(ok, F.col("is_fraud")).alias("is_fraud"),
-        F.when(ok, F.col("risk_score")).alias("risk_score"),
-        "error")
+    return scored.select("request_id", *[F.when(F.col("error").isNull(), F.col(c)).alias(c)
+                                         for c in SCORE_COLUMNS if c not in ("request_id", "error")], "error")
 
 
 def cold_start_share(features: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ of per-partition row counts (one row per partition, so its size is bounded by
 the partition count) turns those positions into global ones.  This is the
 DataFrame form of ``zipWithIndex``.
 
-The range-partitioned rows are checkpointed to the shared checkpoint folder
+The range-partitioned rows are stored as Parquet in the shared working folder
 before the counts are taken, so a lost executor cannot change which partition
-a row lands in between the two passes.
+a row lands in between the two passes, and later steps read only their columns.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.session import workspace_root
+from paysift.session import new_run_dir
 
 _PART = "_np_part"
 _POS = "_np_pos"
@@ -32,18 +32,18 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], id_col: str,
     ``order`` must identify rows uniquely, otherwise ties get an arbitrary
     but consistent numbering within one run.
     """
-    spark = df.sparkSession
-    workspace_root(spark)
+    path = new_run_dir(df.sparkSession, "numbered")
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # Without an explicit count, adaptive execution may merge neighbouring
     # ranges of a small input; merged ranges stay contiguous and in order.
     by_range = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    ranged = (by_range
+    placed = (by_range
               .sortWithinPartitions(*cols)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-              .checkpoint(eager=True))
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    placed.write.parquet(path)
+    ranged = df.sparkSession.read.schema(placed.schema).parquet(path)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_np_rows"))
     # One row per partition: a tiny table, so an unpartitioned window is fine here.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 # broadcast table.
 HOT_SHARE = 1.0 / 2000
 HOT_ROWS = 10_000_000
-# Salt values a hot key's rows are spread over in the shuffle join.
-SALT_BUCKETS = 64
 
 
 def hot_keys(df: DataFrame, key: str, total_rows: int | None = None,
@@ -47,13 +45,14 @@ def hot_keys(df: DataFrame, key: str, total_rows: int | None = None,
 
 def skew_safe_lookup(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
                      values: Sequence[tuple[str, str]], hot: DataFrame,
-                     salt_source: str | Column | None = None,
-                     buckets: int = SALT_BUCKETS) -> DataFrame:
+                     salt_source: str | Column | None = None) -> DataFrame:
     """Left join adding ``right`` columns to ``left`` on null-safe key equality.
 
     ``values`` lists (right column, output name) pairs.  ``hot`` holds the hot
     key values in its first column; it must be small (see
     ``hot_keys``).  ``right`` must have at most one row per key.
+    ``salt_source``, whose values should be mostly distinct, spreads the rows of hot
+    keys over all tasks.
     """
     salt_expr = (F.xxhash64(F.col(salt_source) if isinstance(salt_source, str) else salt_source)
                  if salt_source is not None else F.xxhash64(*[F.col(c) for c in left.columns]))
@@ -66,11 +65,11 @@ def skew_safe_lookup(left: DataFrame, left_key: str, right: DataFrame, right_key
     marked = left.join(F.broadcast(hot_rows), F.col(left_key).eqNullSafe(F.col("_sk_hkey")), "left")
     spread = F.col("_sk_hot").isNotNull() | F.col(left_key).isNull()
     marked = marked.withColumn(
-        "_sk_salt", F.when(spread, F.pmod(salt_expr, F.lit(buckets)) + 1).otherwise(F.lit(0)))
-    # The dimension side's salt is 0 for every real key.  It is written as an
-    # expression of the key, not a literal, so that the optimizer keeps it as a
-    # join key and the shuffle hashes on (key, salt).
-    cold_salt = F.when(F.col(right_key).isNull(), F.lit(-1)).otherwise(F.lit(0))
+        "_sk_salt", F.when(spread, salt_expr).otherwise(F.lit(0)))
+    # The dimension side's salt is always 0.  It is written as an expression of the
+    # key that the optimizer cannot reduce to a literal, so that it stays a join key
+    # and the shuffle hashes on (key, salt).
+    cold_salt = F.pmod(F.xxhash64(right_key), F.lit(1))
     cold = right.select(F.col(right_key).alias("_sk_ckey"), cold_salt.alias("_sk_csalt"),
                         *[F.col(src).alias(f"_sk_c_{i}") for i, (src, _) in enumerate(values)])
     joined = marked.join(

@@ -204,6 +204,12 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.star_join(_stored_warehouse(spark, data_dir))
 
 
+def warehouse_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, volume and frauds by hour, type and kind of receiver, with all subtotals."""
+    from paysift.plans import warehouse as wh
+    return wh.query_warehouse(_stored_warehouse(spark, data_dir), wh.CUBE_QUERY)
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     from paysift.plans.model_jobs import feature_table
     return feature_table(spark, data_dir)

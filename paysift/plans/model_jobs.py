@@ -66,7 +66,7 @@ def train_and_evaluate(splits: DataFrame, out_dir: str, **params) -> TrainedMode
     fitted = model.train(train_rows, **params)
     model.save(fitted, f"{out_dir}/model")
     test_rows = splits.where(F.col("split") == "test")
-    scored = model.predict(model.load(f"{out_dir}/model"), test_rows)
+    scored = model.predict(fitted, test_rows)
     write_version(scored.select("Transaction_ID", "isFraud", "is_fraud", "risk_score"),
                   f"{out_dir}/test_scores")
     test_scores = read_latest(spark, f"{out_dir}/test_scores")
@@ -126,14 +126,11 @@ def fraud_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the test rows before and after saving and reloading the model."""
+    """Scores of the test rows by the model as it was fitted, and by the saved one."""
     run = trained(spark, data_dir)
-    path = new_run_dir(spark, "model_round_trip")
-    original = model.load(run.model_path)
-    model.save(original, path)
-    reloaded = model.load(path)
+    reloaded = model.load(run.model_path)
     test_rows = split_table(spark, data_dir).where(F.col("split") == "test")
-    before = model.predict(original, test_rows).select(
+    before = run.test_scores.select(
         "Transaction_ID", F.col("risk_score").alias("risk_score_before"),
         F.col("is_fraud").alias("is_fraud_before"))
     after = model.predict(reloaded, test_rows).select(
@@ -153,7 +150,10 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rq.parse_score_requests(read_score_requests(spark, data_dir))
+    """The parsed requests, stored: scoring reads them several times."""
+    path = new_run_dir(spark, "parsed_requests")
+    rq.parse_score_requests(read_score_requests(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:

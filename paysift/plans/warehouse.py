@@ -53,6 +53,23 @@ def number_records(txns: DataFrame) -> DataFrame:
     return dense_index(clean_money(distinct_records(txns)), ["seq_no"], "Transaction_ID")
 
 
+def reach_of_first(txns: DataFrame, limit: int) -> int:
+    """A ``seq_no`` up to which there are at least ``limit`` records, if the log has so many, and few more.
+
+    Numbers have gaps, so the reach is estimated from their density and widened
+    until it holds enough.  Filters on it reach the Parquet scan.
+    """
+    low, high, rows = txns.agg(F.min("seq_no"), F.max("seq_no"), F.count("seq_no")).first()
+    if not rows:
+        return 0
+    width = max(1, (high - low + 1) * limit // rows)
+    while low + width < high:
+        width = width * 5 // 4 + 1
+        if txns.where(F.col("seq_no") <= low + width).select("seq_no").distinct().count() >= limit:
+            return low + width
+    return high
+
+
 def account_uses(log: DataFrame) -> DataFrame:
     """Distinct accounts on either side (null included) with their number of uses."""
     return (log.select(F.explode(F.array("nameOrig", "nameDest")).alias("Account_ID"))
@@ -106,6 +123,8 @@ def build_warehouse_from_log(log: DataFrame) -> Warehouse:
 
 def build_warehouse(txns: DataFrame, limit: int | None = None) -> Warehouse:
     """Star schema of the whole log, or of its first ``limit`` records by ``seq_no``."""
+    if limit is not None:
+        txns = txns.where(F.col("seq_no") <= reach_of_first(txns, limit))
     log = number_records(txns)
     if limit is not None:
         log = log.where(F.col("Transaction_ID") < F.lit(limit))
@@ -138,13 +157,39 @@ def register_views(warehouse: Warehouse) -> None:
     warehouse.fact_transaction.createOrReplaceTempView("Fact_Transaction")
 
 
+def query_warehouse(warehouse: Warehouse, sql: str) -> DataFrame:
+    """Run Spark SQL over the tables Dim_Account, Dim_Time and Fact_Transaction."""
+    register_views(warehouse)
+    return warehouse.fact_transaction.sparkSession.sql(sql)
+
+
+# Transactions, volume and frauds at every level of hour, type and kind of receiver.  Facts are
+# added up per receiver before they meet the accounts, so a busy merchant brings few rows.
+CUBE_QUERY = """
+WITH per_receiver AS (
+  SELECT Time_Key, type, Receiver_Account_Key, count(*) AS n, sum(CAST(amount AS DECIMAL(18,2))) AS volume,
+         count_if(isFraud = 1) AS frauds
+  FROM Fact_Transaction GROUP BY Time_Key, type, Receiver_Account_Key),
+per_cell AS (
+  SELECT Hour_of_Day, type, startswith(Account_ID, 'M') AS to_merchant, sum(n) AS n, sum(volume) AS volume,
+         sum(frauds) AS frauds
+  FROM per_receiver JOIN Dim_Time USING (Time_Key) JOIN Dim_Account ON Account_Key = Receiver_Account_Key
+  GROUP BY Hour_of_Day, type, startswith(Account_ID, 'M'))
+SELECT grouping(Hour_of_Day) = 1 AS all_hours, grouping(type) = 1 AS all_types, grouping(to_merchant) = 1 AS all_receivers,
+       Hour_of_Day, type, to_merchant, sum(n) AS tx_count, coalesce(CAST(sum(volume) AS DOUBLE), 0D) AS volume,
+       sum(frauds) AS fraud_count
+FROM per_cell GROUP BY CUBE (Hour_of_Day, type, to_merchant)
+"""
+
+
 def star_join(warehouse: Warehouse) -> DataFrame:
     """Fact rows with both account keys turned back into sender and receiver IDs."""
     fact, dims = warehouse.fact_transaction, warehouse.dim_account
-    total = fact.count()
+    roles = (("Sender_Account_Key", "Sender_ID"), ("Receiver_Account_Key", "Receiver_ID"))
+    uses = fact.select(F.explode(F.array(*[key for key, _ in roles])).alias("Account_Key"))
+    hot = hot_keys(uses, "Account_Key", total_rows=fact.count())
     out = fact
-    for key, name in (("Sender_Account_Key", "Sender_ID"), ("Receiver_Account_Key", "Receiver_ID")):
-        hot = hot_keys(fact.select(F.col(key).alias("Account_Key")), "Account_Key", total_rows=total)
+    for key, name in roles:
         out = skew_safe_lookup(out, key, dims, "Account_Key", [("Account_ID", name)], hot,
                                salt_source="Transaction_ID")
     return out.select("Transaction_ID", "Sender_ID", "Receiver_ID", "type", "amount",
@@ -191,6 +236,15 @@ WITH {_NUMBERED}, kept AS (SELECT * FROM n WHERE seq_no IN (SELECT seq_no FROM r
 SELECT * FROM f
 """
 
+WAREHOUSE_CUBE_SQL = f"""
+WITH {_NUMBERED},
+c AS (SELECT CAST(((step % 24) + 24) % 24 AS BIGINT) AS Hour_of_Day, type, nameDest[1] = 'M' AS to_merchant, amount, isFraud FROM n)
+SELECT grouping(Hour_of_Day) = 1 AS all_hours, grouping(type) = 1 AS all_types, grouping(to_merchant) = 1 AS all_receivers,
+       Hour_of_Day, type, to_merchant, count(*) AS tx_count,
+       coalesce(CAST(sum(CAST(amount AS DECIMAL(18,2))) AS DOUBLE), 0) AS volume, count(*) FILTER (WHERE isFraud = 1) AS fraud_count
+FROM c GROUP BY CUBE (Hour_of_Day, type, to_merchant)
+"""
+
 STAR_JOIN_SQL = f"""
 WITH {_NUMBERED}
 SELECT Transaction_ID, nameOrig AS Sender_ID, nameDest AS Receiver_ID, type, amount,

@@ -1,8 +1,11 @@
 """Scoring requests: JSON bodies posted by the web form and by API clients.
 
-A body is parsed once into Spark's ``VARIANT`` type (``try_parse_json``), which
-keeps the JSON kind of every field, so validation is a set of column
-expressions and one bad body never fails a batch.
+Each body is parsed once, into Spark's ``VARIANT`` type, which keeps the JSON kind of
+every field.  Validation is a set of column expressions on the result, so one
+bad body never fails a batch.  A JSON reader turns the number ``1e3`` into 1000.0;
+since numbers may be account IDs, they are put in quotes, behind a mark of their own,
+before the body is parsed, and keep their text.  Keys that are not read may
+occur more than once; of a repeated key that is read, the last one counts.
 
 A record is valid when its body is a JSON object whose ``sender_id``,
 ``receiver_id``, ``type`` and ``amount`` are present and not null, ``type`` is
@@ -14,7 +17,7 @@ the model decides about them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.skew import hot_keys, skew_safe_lookup
@@ -23,7 +26,10 @@ FIELDS = ("sender_id", "receiver_id", "type", "amount")
 
 # Plain or exponent notation of a finite decimal number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+# A number outside of strings ($2), with everything between it and the one before ($1).
+JSON_NUMBER = (r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]]|\z)')
+BODY_SCHEMA = f"array<struct<{', '.join(f'{name}: variant' for name in FIELDS)}>>"
 
 # Reasons a request is rejected, in the order they are checked.
 REJECTION_REASONS = ("no_body", "bad_json", "missing_field", "bad_type", "bad_amount")
@@ -34,41 +40,19 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _parsed(requests: DataFrame) -> DataFrame:
+    """Add ``_doc``, an array with the fields of the body if that is one JSON object, and ``_mark``.
 
-
-def _is_string(v: Column) -> Column:
-    return _kind(v) == "STRING"
-
-
-def _is_number(v: Column) -> Column:
-    return _kind(v).rlike(_NUMERIC_KINDS)
-
-
-def _document(body: Column) -> Column:
-    """The body as a variant, or null unless all of it is one JSON value.
-
-    The parser ignores what follows a complete value, so the body is parsed as
-    the first of two array elements; the second is found only if nothing else
-    comes between them.
+    The body is read as the only element of an array, so text after a complete
+    value is an error.  Columns made by ``explode`` are not computed again where a
+    later filter uses them.
     """
-    mark = F.md5(body.cast("binary"))
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant"))
-
-
-def _text(v: Column) -> Column:
-    """A string field's value, or a number's JSON text."""
-    return F.when(_is_string(v), F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
-
-
-def _amount(v: Column) -> Column:
-    """The amount as a double if it is a finite number, else null."""
-    trimmed = F.trim(F.variant_get(v, "$", "string"))
-    from_text = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
-    value = F.when(_is_string(v), from_text).when(_is_number(v), F.variant_get(v, "$", "double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    mark = F.md5(F.col("body").cast("binary"))
+    marked = F.regexp_replace("body", F.lit(JSON_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    doc = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), BODY_SCHEMA,
+                      {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    return requests.select("*", F.explode(F.array(F.struct(doc.alias("doc"), mark.alias("mark")))).alias("_p")).select(
+        *requests.columns, F.col("_p.doc").alias("_doc"), F.col("_p.mark").alias("_mark"))
 
 
 def with_validation(requests: DataFrame) -> DataFrame:
@@ -77,36 +61,44 @@ def with_validation(requests: DataFrame) -> DataFrame:
     The reason is the first that applies: no_body, bad_json, missing_field,
     bad_type, bad_amount.
     """
-    parsed = requests.withColumn("_doc", _document(F.col("body")))
-    fields = {name: F.variant_get(F.col("_doc"), f"$.{name}", "variant") for name in FIELDS}
-    missing = None
-    for value in fields.values():
-        absent = value.isNull() | F.is_variant_null(value)
-        missing = absent if missing is None else (missing | absent)
-    bad_type = ~_is_string(fields["type"]) | ~(_is_string(fields["sender_id"])
-                                               | _is_number(fields["sender_id"]))
-    amount = _amount(fields["amount"])
+    fields = F.try_element_at("_doc", F.lit(1))
+    raw = _parsed(requests).select(
+        *requests.columns, "_mark", ((F.size("_doc") == 1) & fields.isNotNull()).alias("_is_object"),
+        *[fields[name].alias(f"_{name}") for name in FIELDS])
+    # A field that is neither a string nor a number keeps its JSON text, for receivers only.
+    numbers = F.concat(F.lit('"'), F.col("_mark"), F.lit('([^"]*)"'))
+    texts, is_string, is_number = {}, {}, {}
+    for name in FIELDS:
+        value = F.col(f"_{name}")
+        text = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+        is_number[name] = F.coalesce(text.startswith(F.col("_mark")), F.lit(False))
+        is_string[name] = text.isNotNull() & ~is_number[name]
+        texts[name] = (F.when(is_number[name], F.substring(text, 33, F.length(text))).when(is_string[name], text)
+                       .otherwise(F.regexp_replace(F.to_json(value), numbers, F.lit("$1"))))
+    missing = F.lit(False)
+    for name in FIELDS:
+        missing = missing | F.col(f"_{name}").isNull() | F.is_variant_null(f"_{name}")
+    trimmed = F.trim(texts["amount"])
+    number = F.when((is_string["amount"] | is_number["amount"]) & trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    amount = F.when(F.abs(number) < float("inf"), number)
     reason = (F.when(F.col("body").isNull(), F.lit("no_body"))
-              .when(F.col("_doc").isNull() | ~_kind(F.col("_doc")).startswith("OBJECT"),
-                    F.lit("bad_json"))
+              .when(~F.coalesce("_is_object", F.lit(False)), F.lit("bad_json"))
               .when(missing, F.lit("missing_field"))
-              .when(bad_type, F.lit("bad_type"))
+              .when(~is_string["type"] | ~(is_string["sender_id"] | is_number["sender_id"]), F.lit("bad_type"))
               .when(amount.isNull(), F.lit("bad_amount")))
-    valid = reason.isNull()
-    return parsed.select(
-        *[c for c in requests.columns],
-        F.when(valid, _text(fields["sender_id"])).alias("sender_id"),
-        F.when(valid, _text(fields["receiver_id"])).alias("receiver_id"),
-        F.when(valid, F.upper(F.variant_get(fields["type"], "$", "string"))).alias("type"),
-        F.when(valid, amount).alias("amount"),
-        reason.alias("reason"))
+    values = [texts["sender_id"], texts["receiver_id"], F.upper(texts["type"]), amount]
+    checked = raw.select(*requests.columns, reason.alias("reason"), *[v.alias(n) for v, n in zip(values, FIELDS)])
+    return checked.select(*requests.columns, *[F.when(F.col("reason").isNull(), F.col(n)).alias(n) for n in FIELDS], "reason")
 
 
 def parse_score_requests(requests: DataFrame) -> DataFrame:
     """One row per record with typed fields, or null fields and an error."""
-    checked = with_validation(distinct_requests(requests))
-    return checked.select("request_id", "received_at", "sender_id", "receiver_id", "type", "amount",
-                          F.col("reason").alias("error"))
+    return parsed_fields(distinct_requests(requests))
+
+
+def parsed_fields(records: DataFrame) -> DataFrame:
+    """As ``parse_score_requests``, for requests without redelivered copies."""
+    return with_validation(records).select("request_id", "received_at", *FIELDS, F.col("reason").alias("error"))
 
 
 def request_rejections(requests: DataFrame) -> DataFrame:

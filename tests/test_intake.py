@@ -195,3 +195,19 @@ def test_request_dedup_marks_retries(spark):
     assert (out[2].is_retry, out[2].first_request_id) == (False, 2)
     assert (out[1].is_retry, out[1].first_request_id) == (True, 2)
     assert (out[3].copies, out[3].is_retry, out[3].first_request_id) == (2, False, 3)
+
+
+def test_numbers_keep_their_text_and_bodies_are_parsed_once(spark):
+    # Made-up bodies: numeric IDs, repeated keys that are not read, text after the object.
+    rest = '"receiver_id": 1.50, "type": "payment", "amount"'
+    bodies = {'{"sender_id": 1e3, %s: 1e3}' % rest: ("1e3", "1.50", "PAYMENT", 1000.0, None),
+              '{"note": 1, "note": "\\"sender_id\\": 5", "sender_id": "007", %s: " 5 "}' % rest: ("007", "1.50", "PAYMENT", 5.0, None),
+              '{"sender_id": 12345678901234567890.10, %s: "-0.5"}' % rest: ("12345678901234567890.10", "1.50", "PAYMENT", -0.5, None),
+              '{"sender_id": true, %s: 1}' % rest: (None,) * 4 + ("bad_type",),
+              '{"sender_id": 1, %s: 1}, {}' % rest: (None,) * 4 + ("bad_json",),
+              '{"sender_id": 01, %s: 1}' % rest: (None,) * 4 + ("bad_json",)}
+    rows = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], schemas.SCORE_REQUESTS)
+    parsed = rq.parse_score_requests(rows)
+    assert [tuple(r)[2:] for r in parsed.orderBy("request_id").collect()] == list(bodies.values())
+    plan = parsed.where("error is null").select("amount")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
