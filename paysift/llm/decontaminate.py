@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.text import LOWER, Texts, ngrams, slices, span_hash, words
+from paysift.llm.text import LOWER, Texts, ngrams, run_hashes, slices, words
 
 MIN_TILE = 5
 MIN_COVERAGE = 0.5
@@ -36,7 +36,7 @@ BLOCK_WORDS = 2_000_000
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     low = Texts(texts.first, LOWER[texts.data], texts.offsets)
     at = words(low)
-    return span_hash(low.prefix_hash(), at.start, at.end), at.owner
+    return low.hashes(at.start, at.end), at.owner
 
 
 def _runs(text: np.ndarray, n: int) -> np.ndarray:
@@ -56,8 +56,8 @@ def _common(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.ndarray
     at_a = np.flatnonzero(open_runs(free_a))
     if not len(at_a) or not len(at_b):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    keys, first = np.unique(_runs(b, n)[at_b], return_index=True)
-    wanted = _runs(a, n)[at_a]
+    keys, first = np.unique(run_hashes(b, n)[at_b], return_index=True)
+    wanted = run_hashes(a, n)[at_a]
     found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     hit = keys[found] == wanted
     return at_a[hit], at_b[first[found[hit]]]

@@ -12,9 +12,12 @@ more segments than that, some segment holds equal parts of both sets:
   matches expected.
 - Spare segments make up for empty parts, which are not indexed.
 
-Copies are joined first.  Sets with a common signature are then compared with
-one centre per signature, and only those left in different groups with each
-other.  Every link that decides a group is verified on the whole sets.
+Copies are joined first.  Each set is then compared with one centre a round, and
+only sets left in different groups with each other.  A common passage gives
+many unlike texts a common signature.  Most such pairs are never made: each set
+has a bitmap with the parity of its elements in 256 buckets, and two sets
+differ in at least as many elements as their bitmaps do in bits.  Every link that
+decides a group is verified on the whole sets.
 
 Odd input: a document with fewer words than ``n`` has its whole word sequence
 as one element; without words (or text) its set is empty and it is linked with
@@ -31,15 +34,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.frames import stored
-from paysift.llm.text import LOWER, Texts, mix, ngrams, slices, span_hash, words
+from paysift.llm.text import LOWER, Texts, mix, ngrams, slices, words
 
 WORDS = 3
 PERCENT = 90
 CENTRE_ROUNDS = 3
+PARITY = ("p0", "p1", "p2", "p3")
 
 
 def _shingle_sets(n: int, percent: int | None = None):
@@ -49,7 +53,7 @@ def _shingle_sets(n: int, percent: int | None = None):
             for texts in slices(batch["text"]):
                 low = Texts(texts.first, LOWER[texts.data], texts.offsets)
                 at = words(low)
-                one = span_hash(low.prefix_hash(), at.start, at.end)
+                one = low.hashes(at.start, at.end)
                 grams, first = ngrams(one, at.owner, n)
                 edge = np.searchsorted(at.owner[first], np.arange(len(texts) + 1))
                 word = np.searchsorted(at.owner, np.arange(len(texts) + 1))
@@ -64,13 +68,18 @@ def _shingle_sets(n: int, percent: int | None = None):
                 name = np.concatenate([mix(x.view(np.uint64)).sum(keepdims=True)
                                        + mix(x.view(np.uint64).sum(keepdims=True)) for x in sets]).view(np.int64)
                 size = np.array([len(x) for x in sets], np.int64)
+                parity = np.zeros((len(texts), 256), np.uint8)
+                for i, x in enumerate(sets):
+                    parity[i] = np.bincount(x.view(np.uint64) >> np.uint64(56), minlength=256) & 1
+                bits = np.packbits(parity, axis=1).view(np.int64)
                 if percent:
                     sets = [signatures(x, percent) if len(x) else x for x in sets]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(texts.first, len(texts)), pa.array(name), pa.array(size),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))],
-                    ["doc_id", "node", "n_shingles", "shingles"])
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets))),
+                     *[pa.array(np.ascontiguousarray(bits[:, i])) for i in range(4)]],
+                    ["doc_id", "node", "n_shingles", "shingles", *PARITY])
     return run
 
 
@@ -119,6 +128,13 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
+def _may_link(a: Column, b: Column, percent: int) -> Column:
+    """False only for sets, given as structs of n_shingles and parity bits, that are surely not linked."""
+    apart = sum((F.bit_count(a[p].bitwiseXOR(b[p])) for p in PARITY), F.lit(0))
+    return ((100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"]))
+            & (apart * (100 + percent) <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])))
+
+
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +190,8 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
     Documents are linked when 100 * shared n-grams >= ``percent`` * all their n-grams.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, node bigint, n_shingles bigint, shingles array<bigint>"
+    columns = (f"doc_id {kind}, node bigint, n_shingles bigint, shingles array<bigint>, "
+               + ", ".join(f"{p} bigint" for p in PARITY))
     texts = docs.select("doc_id", "text")
     rows = stored(texts.mapInArrow(_shingle_sets(n, percent), columns)
                   .withColumnRenamed("shingles", "signatures"), "set_signatures")
@@ -190,17 +207,21 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
     met = firsts.join(index.select("node").distinct(), "node", "left_semi")
     sets = stored(texts.join(met.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingle_sets(n), columns)
                   .join(met, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
-                  .select("node", "n_shingles", "shingles"), "node_sets")
+                  .select("node", "n_shingles", "shingles", *PARITY), "node_sets")
     groups = sets.select("node", F.col("node").alias("grp"))
+    marks = sets.select("node", F.struct("n_shingles", *PARITY).alias("mark"))
+    index = stored(index.join(marks, "node"), "marked_signatures")
 
     for turn in range(CENTRE_ROUNDS):
         # The same few sets become centres of all signatures of a group of near copies.
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "grp")
+        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "grp", "mark")
         placed = index.join(groups, "node")
         centre = placed.groupBy("signature").agg(F.min(order).alias("c"), F.min("grp").alias("low"),
                                                  F.max("grp").alias("high")).where("low <> high")
+        # Each set meets one centre a round, so pairs grow with the sets and not with their groups.
         pairs = stored(placed.join(centre, "signature").where("grp <> c.grp")
-                       .select(F.col("node").alias("a"), F.col("c.node").alias("b")).distinct(), "pairs")
+                       .where(_may_link(F.col("mark"), F.col("c.mark"), percent)).groupBy("node").agg(F.min("c").alias("c"))
+                       .select(F.col("node").alias("a"), F.col("c.node").alias("b")), "pairs")
         if pairs.isEmpty():
             break
         groups = _merge(groups, _verified(pairs, sets, percent))
@@ -209,9 +230,10 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
     placed = index.join(groups, "node")
     apart = placed.groupBy("signature").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low <> high")
     left = placed.join(apart.select("signature"), "signature")
-    right = left.select("signature", F.col("node").alias("b"), F.col("grp").alias("other"))
-    pairs = (left.join(right, "signature").where("grp < other")
-             .select(F.col("node").alias("a"), "b").distinct())
+    right = left.select("signature", F.col("node").alias("b"), F.col("grp").alias("other"), F.col("mark").alias("other_mark"))
+    near = (F.col("grp") < F.col("other")) & _may_link(F.col("mark"), F.col("other_mark"), percent)
+    pairs = stored(left.join(right, "signature").where(near)
+                   .select(F.col("node").alias("a"), "b").distinct(), "pairs_apart")
     groups = _merge(groups, _verified(pairs, sets, percent))
 
     placed = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("grp", "node").alias("grp"))

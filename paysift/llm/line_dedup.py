@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from paysift.llm.frames import join_counted, stored
-from paysift.llm.text import LOWER, lines, second_hash, slices, span_hash, words
+from paysift.llm.text import LOWER, lines, slices, words
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -47,8 +47,7 @@ def _line_keys(min_chars: int):
                 np.cumsum((texts.data & 0xC0) != 0x80, out=chars[1:])
                 long = chars[end] - chars[start] >= min_chars
                 row, start, end = row[long], start[long], end[long]
-                k1 = span_hash(texts.prefix_hash(), start, end)
-                k2 = span_hash(texts.prefix_hash(second_hash), start, end)
+                k1, k2 = texts.hashes(start, end), texts.hashes(start, end, second=True)
                 owner = at.owner[row]
                 first = np.zeros(len(row), bool)
                 first[np.unique(k1 ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
-from paysift.llm.text import LOWER, Texts, lines, mix, ngrams, repeated, slices, span_hash, words
+from paysift.llm.text import LOWER, Texts, lines, mix, ngrams, repeated, slices, words
 
 BUCKETS = 1 << 17
 MAX_TRUSTED = 20_000
@@ -43,7 +43,7 @@ def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all one- and two-word grams, lower-cased, and the texts that hold them."""
     low = Texts(texts.first, LOWER[texts.data], texts.offsets)
     at = words(low)
-    one = span_hash(low.prefix_hash(), at.start, at.end)
+    one = low.hashes(at.start, at.end)
     two, first = ngrams(one, at.owner, 2)
     gram = np.concatenate([one, two]) >> np.uint64(64 - BUCKETS.bit_length() + 1)
     return gram.astype(np.int64), np.concatenate([at.owner, at.owner[first]])
@@ -92,15 +92,14 @@ def _rules(texts: Texts) -> list[np.ndarray]:
     word_chars = np.bincount(at.owner, chars[at.end] - chars[at.start], n)
     symbols = np.bincount(texts.owner(np.flatnonzero(SYMBOLS[texts.data])), minlength=n)
 
-    prefix = texts.prefix_hash()
     line = lines(texts)
     with_word = np.searchsorted(at.start, line.end) > np.searchsorted(at.start, line.start)
     owner = line.owner[with_word]
-    keys = _of_text(span_hash(prefix, line.start[with_word], line.end[with_word]), owner)
+    keys = _of_text(texts.hashes(line.start[with_word], line.end[with_word]), owner)
     again = np.ones(len(keys), bool)
     again[np.unique(keys, return_index=True)[1]] = False
 
-    window, first = ngrams(span_hash(prefix, at.start, at.end), at.owner, 5)
+    window, first = ngrams(texts.hashes(at.start, at.end), at.owner, 5)
     first = first[repeated(_of_text(window, at.owner[first]))]
     covered = np.zeros(len(at.start), bool)
     for k in range(5):

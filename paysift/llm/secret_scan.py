@@ -37,7 +37,7 @@ LETTER_BITS = 3.95
 DIGIT_BITS = 2.6
 # Strings that look random but are no secrets: UUIDs, paths of words, and placeholders.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^/?([A-Za-z]+[/_-])+[A-Za-z]*$|(?i:example|placeholder)")
+           r"|^/?(?:[A-Za-z]+[/_-])++[A-Za-z]*$|(?i:example|placeholder)")
 
 
 def _spans(text: Column, pattern: str, kind: int, keep, group: int = 0) -> Column:
@@ -73,8 +73,8 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     first = F.struct(
         F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0.0).alias("sum"),
         F.lit(float("inf")).alias("least"), F.lit(0).alias("n"))
-    pairs = F.transform(codes, lambda c, i: F.struct(
-        c.alias("new"), F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(0)).alias("old")))
+    before = F.concat(F.array_repeat(F.lit(0), window), codes)
+    pairs = F.slice(F.arrays_zip(codes.alias("new"), before.alias("old")), F.lit(1), F.length(value))
 
     def step(state: Column, pair: Column) -> Column:
         new, old, counts = pair["new"], pair["old"], state["counts"]

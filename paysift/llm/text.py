@@ -14,14 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 # Texts are handled in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 4 << 20
+# Running sums of powers repeat for some patterned strings of a thousand bytes and more,
+# so strings above this length are hashed one by one.
+LONG_BYTES = 256
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # A second table of byte values, for hashes of 128 bits in all.
-second_hash = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SECOND = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -77,6 +81,13 @@ class Texts:
         """Number of the text that holds each (ascending) byte position."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def hashes(self, start: np.ndarray, end: np.ndarray, second: bool = False) -> np.ndarray:
+        """64-bit hashes of the byte strings [start, end); ``second`` gives another, independent one."""
+        out = span_hash(self.prefix_hash(_SECOND if second else _BYTE), start, end)
+        for i in np.flatnonzero(end - start > LONG_BYTES):
+            out[i] = xxhash.xxh3_64_intdigest(self.data[start[i]:end[i]].tobytes(), seed=int(second))
+        return out
+
     def prefix_hash(self, values: np.ndarray = _BYTE) -> np.ndarray:
         """Running hash sums; see ``span_hash``."""
         up, _ = _TABLE.get(len(self.data) + 1)
@@ -86,11 +97,20 @@ class Texts:
 
 
 def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte strings [start, end), equal for equal strings anywhere."""
+    """64-bit hashes of byte strings [start, end) of a few hundred bytes, equal for equal strings anywhere."""
     _, down = _TABLE.get(len(prefix))
     return mix((prefix[end] - prefix[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def run_hashes(values: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` of the 64-bit values, rolled along: the cost does not depend on ``n``."""
+    up, _ = _TABLE.get(len(values) + 1)
+    prefix = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=prefix[1:])
+    start = np.arange(max(0, len(values) - n + 1))
+    return span_hash(prefix, start, start + n)
+
+
 def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut an Arrow string column into ``Texts`` of about ``limit`` bytes; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
