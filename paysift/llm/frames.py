@@ -11,6 +11,8 @@ from paysift.session import new_run_dir, target_partitions
 
 # A key is spread over all tasks when it holds more than this share of an even task's rows.
 HOT_SHARE = 0.25
+# Up to this many keys (some tens of MB) are sent to wide rows; beyond, both sides are shuffled.
+FEW_KEYS = 1_000_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -44,3 +46,9 @@ def join_counted(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: str
         F.array(F.lit(0)))
     copies = keys.withColumn("_salt", F.explode(salts))
     return salted.join(copies, [*on, "_salt"]).drop("_hot", "_salt")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The ``rows`` whose ``on`` is among the stored ``keys``; wide rows stay in place if the keys are few."""
+    few = keys.count() <= FEW_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, on, "left_semi")

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.frames import stored
+from paysift.llm.frames import stored, with_keys
 from paysift.llm.text import LOWER, Texts, mix, ngrams, slices, words
 
 WORDS = 3
@@ -204,8 +204,8 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
     shared = index.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
     index = stored(index.join(shared, "signature").distinct(), "shared_signatures")
     # Whole sets are needed only where signatures meet.
-    met = firsts.join(index.select("node").distinct(), "node", "left_semi")
-    sets = stored(texts.join(met.select("doc_id"), "doc_id", "left_semi").mapInArrow(_shingle_sets(n), columns)
+    met = stored(firsts.join(index.select("node").distinct(), "node", "left_semi"), "met")
+    sets = stored(with_keys(texts, met.select("doc_id"), "doc_id").mapInArrow(_shingle_sets(n), columns)
                   .join(met, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
                   .select("node", "n_shingles", "shingles", *PARITY), "node_sets")
     groups = sets.select("node", F.col("node").alias("grp"))
