@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import quality, records, reports, stats
+from paysift.operators import quality, records, reports, stats, trails
 from paysift.sources.sinks import read_latest, write_json_records
 from paysift.sources.tables import read_txn_log
 
@@ -97,6 +97,33 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_totals(_records(spark, data_dir, _not_null("step")))
 
 
+# --- money trails and behaviour -------------------------------------------------
+
+def fraud_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that fraud money can have reached through later transfers, and when it first could."""
+    return trails.fraud_money_trail(_records(spark, data_dir, _not_null("step", "nameDest")))
+
+
+def transfer_cash_out_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers whose receiver cashes out within a day."""
+    return trails.transfer_cash_out_chains(_records(spark, data_dir, _not_null("step") & F.col("type").isin("TRANSFER", "CASH_OUT")))
+
+
+def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and step: transactions and amount of the last 24 steps."""
+    return trails.sender_velocity(_records(spark, data_dir, _not_null("nameOrig", "step")))
+
+
+def receiver_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiver and day: distinct senders and money received."""
+    return trails.receiver_fan_in(_records(spark, data_dir, _not_null("nameDest", "step")))
+
+
+def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The switch's legacy fraud flag against the label, per type."""
+    return trails.fraud_rule_backtest(_records(spark, data_dir, _not_null("isFraud")))
+
+
 # --- dashboard statistics ----------------------------------------------------
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:

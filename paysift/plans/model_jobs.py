@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.functions.columns import sim_day
 from paysift.ml import metrics, model, scoring, split
 from paysift.operators import features
 from paysift.operators.features import ABT_FROM_NUMBERED_SQL
@@ -149,6 +150,16 @@ def rescore_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per simulated day of the payment: mean risk score and share of flagged payments over the rescored log."""
+    built = stored_warehouse(spark, data_dir)
+    days = built.dim_time.where(F.col("step").isNotNull()).select("Time_Key", sim_day("step").alias("day"))
+    placed = built.fact_transaction.select("Transaction_ID", "Time_Key").join(days, "Time_Key")
+    return (rescore_log(spark, data_dir).join(placed, "Transaction_ID").groupBy("day")
+            .agg(F.count(F.lit(1)).alias("tx_count"), F.avg("risk_score").alias("mean_risk_score"),
+                 F.avg("is_fraud").alias("flagged_share")))
+
+
 def _parsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed requests, stored: scoring reads them several times."""
     path = new_run_dir(spark, "parsed_requests")
