@@ -42,7 +42,7 @@ def _line_keys(min_chars: int):
                 # Empty lines may share their start with the next text's first line.
                 new = np.flatnonzero(np.diff(line, prepend=-1))
                 row, start = line[new], word.start[new]
-                end = word.end[np.append(new[1:], len(line)) - 1]
+                end = word.end[np.append(new, len(line))[1:] - 1]
                 chars = np.zeros(len(texts.data) + 1, np.int64)
                 np.cumsum((texts.data & 0xC0) != 0x80, out=chars[1:])
                 long = chars[end] - chars[start] >= min_chars
