@@ -43,13 +43,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def _parsed(requests: DataFrame) -> DataFrame:
     """Add ``_doc``, an array with the fields of the body if that is one JSON object, and ``_mark``.
 
-    The body is read as the only element of an array, so text after a complete
-    value is an error.  Columns made by ``explode`` are not computed again where a
+    The body is read as the first of two elements of an array; the second, which holds
+    the mark, is found in its place only if the body is one complete value.  Columns made by ``explode`` are not computed again where a
     later filter uses them.
     """
     mark = F.md5(F.col("body").cast("binary"))
     marked = F.regexp_replace("body", F.lit(JSON_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
-    doc = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), BODY_SCHEMA,
+    pair = F.concat(F.lit("["), marked, F.lit(f',{{"{FIELDS[0]}":"'), mark, F.lit('"}]'))
+    doc = F.from_json(pair, BODY_SCHEMA,
                       {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
     return requests.select("*", F.explode(F.array(F.struct(doc.alias("doc"), mark.alias("mark")))).alias("_p")).select(
         *requests.columns, F.col("_p.doc").alias("_doc"), F.col("_p.mark").alias("_mark"))
@@ -61,9 +62,10 @@ def with_validation(requests: DataFrame) -> DataFrame:
     The reason is the first that applies: no_body, bad_json, missing_field,
     bad_type, bad_amount.
     """
-    fields = F.try_element_at("_doc", F.lit(1))
+    fields, last = (F.try_element_at("_doc", F.lit(i)) for i in (1, 2))
+    is_whole = (F.size("_doc") == 2) & (F.try_variant_get(last[FIELDS[0]], "$", "string") == F.col("_mark"))
     raw = _parsed(requests).select(
-        *requests.columns, "_mark", ((F.size("_doc") == 1) & fields.isNotNull()).alias("_is_object"),
+        *requests.columns, "_mark", (is_whole & fields.isNotNull()).alias("_is_object"),
         *[fields[name].alias(f"_{name}") for name in FIELDS])
     # A field that is neither a string nor a number keeps its JSON text, for receivers only.
     numbers = F.concat(F.lit('"'), F.col("_mark"), F.lit('([^"]*)"'))
