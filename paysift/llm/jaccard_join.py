@@ -1,11 +1,13 @@
 """Documents linked by the Jaccard similarity of their word n-grams.
 
 The join is exact.  Two sets of similarity ``t`` or more differ in at most
-``(1 - t) / t`` times the smaller size, so when hashing deals all n-grams into
-more segments than that, some segment holds equal parts of both sets:
+``(1 - t) / (1 + t)`` times the sum of their sizes, so when hashing deals all n-grams
+into more segments than that, some segment holds equal parts of both sets:
 
 - Sizes fall into bands, each with its own number of segments; a set is indexed
   in its own band and, as the smaller partner, in the next ones it can reach.
+- Large sets are first dealt into slices of a few hundred n-grams.  Some slice has no
+  more than its even share of the differences, so its segments alone suffice.
 - Each band chooses how many segments are matched whole and how many with one
   element deleted, which tolerate a difference more and so allow fewer and
   larger segments.  The choice is the cheapest by signatures written and chance
@@ -14,8 +16,8 @@ more segments than that, some segment holds equal parts of both sets:
 
 Copies are joined first.  Each set is then compared with one centre a round, and
 only sets left in different groups with each other.  A common passage gives
-many unlike texts a common signature.  Most such pairs are never made: each set
-has a bitmap with the parity of its elements in 256 buckets, and two sets
+many unlike texts a common signature.  Most such pairs are never made: each slice
+has a bitmap with the parity of its elements in 256 buckets, and two slices
 differ in at least as many elements as their bitmaps do in bits.  Every link that
 decides a group is verified on the whole sets.
 
@@ -44,42 +46,63 @@ WORDS = 3
 PERCENT = 90
 CENTRE_ROUNDS = 3
 PARITY = ("p0", "p1", "p2", "p3")
+# Elements per slice at most, which 256 parity bits still tell apart, up to this many slices.
+SLICE, MAX_SLICES = 400, 4096
+# Bits of a signature that hold its slice.
+PART = np.uint64(2 * MAX_SLICES - 1)
 
 
-def _shingle_sets(n: int, percent: int | None = None):
-    """Per text its set's name and size, and the set's signatures, or the set itself without ``percent``."""
+def _sets(texts: Texts, n: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Per text its set of n-gram hashes, and the sets' names and sizes."""
+    low = Texts(texts.first, LOWER[texts.data], texts.offsets)
+    at = words(low)
+    one = low.hashes(at.start, at.end)
+    grams, first = ngrams(one, at.owner, n)
+    edge = np.searchsorted(at.owner[first], np.arange(len(texts) + 1))
+    word = np.searchsorted(at.owner, np.arange(len(texts) + 1))
+    sets = []
+    for i in range(len(texts)):
+        found = np.unique(grams[edge[i]:edge[i + 1]])
+        few = one[word[i]:word[i + 1]]
+        if not len(found) and len(few):
+            found = ngrams(few, np.zeros(len(few), np.int64), len(few))[0]
+        sets.append(found)
+    # Two sums over a set name it: equal sets have equal names.
+    name = np.concatenate([mix(x).sum(keepdims=True) + mix(x.sum(keepdims=True)) for x in sets])
+    return sets, name.view(np.int64), np.array([len(x) for x in sets], np.int64)
+
+
+def _lists(parts: list[np.ndarray], values: pa.Array | None = None) -> pa.ListArray:
+    """An Arrow column with one list for each of ``parts``, of ``values`` where these are given."""
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), values or pa.array(np.concatenate(parts).view(np.int64)))
+
+
+def _signature_rows(n: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch["text"]):
+                sets, name, size = _sets(texts, n)
+                keys = [signatures(x, percent) if len(x) else x for x in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(name), pa.array(size), _lists(keys)],
+                    ["doc_id", "node", "n_shingles", "signatures"])
+    return run
+
+
+def _whole_sets(n: int, percent: int):
+    """The sets themselves, with the bitmaps of their slices."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"]):
-                low = Texts(texts.first, LOWER[texts.data], texts.offsets)
-                at = words(low)
-                one = low.hashes(at.start, at.end)
-                grams, first = ngrams(one, at.owner, n)
-                edge = np.searchsorted(at.owner[first], np.arange(len(texts) + 1))
-                word = np.searchsorted(at.owner, np.arange(len(texts) + 1))
-                sets = []
-                for i in range(len(texts)):
-                    found = np.unique(grams[edge[i]:edge[i + 1]])
-                    few = one[word[i]:word[i + 1]]
-                    if not len(found) and len(few):
-                        found = ngrams(few, np.zeros(len(few), np.int64), len(few))[0]
-                    sets.append(found.view(np.int64))
-                # Two sums over a set name it: equal sets have equal names.
-                name = np.concatenate([mix(x.view(np.uint64)).sum(keepdims=True)
-                                       + mix(x.view(np.uint64).sum(keepdims=True)) for x in sets]).view(np.int64)
-                size = np.array([len(x) for x in sets], np.int64)
-                parity = np.zeros((len(texts), 256), np.uint8)
-                for i, x in enumerate(sets):
-                    parity[i] = np.bincount(x.view(np.uint64) >> np.uint64(56), minlength=256) & 1
-                bits = np.packbits(parity, axis=1).view(np.int64)
-                if percent:
-                    sets = [signatures(x, percent) if len(x) else x for x in sets]
-                offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
+                sets, name, size = _sets(texts, n)
+                marks = [parities(x, percent) for x in sets]
+                table = np.concatenate(marks)
+                fields = pa.StructArray.from_arrays(
+                    [pa.array(np.ascontiguousarray(table[:, i])) for i in range(6)], ["part", "slices", *PARITY])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(name), pa.array(size),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets))),
-                     *[pa.array(np.ascontiguousarray(bits[:, i])) for i in range(4)]],
-                    ["doc_id", "node", "n_shingles", "shingles", *PARITY])
+                    [batch["doc_id"].slice(texts.first, len(texts)), pa.array(name), pa.array(size), _lists(sets),
+                     _lists(marks, fields)], ["doc_id", "node", "n_shingles", "shingles", "marks"])
     return run
 
 
@@ -88,51 +111,92 @@ def band_of(size: int, percent: int) -> int:
     return int(math.log(size) / -math.log(percent / 100) + 1e-9)
 
 
+def bands(size: int, percent: int) -> range:
+    """Bands in which a set is indexed: its own, and those of larger sets that it may be linked with."""
+    return range(band_of(size, percent), band_of(max(size, size * 100 // percent), percent) + 1)
+
+
 @lru_cache(maxsize=4096)
-def layout(band: int, percent: int) -> tuple[int, int, int]:
-    """Whole segments, segments with deletions, and how many matches are certain, for a band."""
+def layout(band: int, percent: int) -> tuple[int, int, int, int]:
+    """Slices of a band; per slice, whole segments, segments with deletions, and how many matches are certain."""
     top = math.ceil((percent / 100) ** -(band + 1)) + 1
-    differences = top * (100 - percent) // percent
-    spare = 0 if differences < 3 else 2 + differences // 100
+    parts = min(MAX_SLICES, 1 << max(0, math.ceil(math.log2(top / SLICE))))
+    differences = 2 * top * (100 - percent) // (100 + percent) // parts
+    # The smallest sets of the band leave the most segments empty.
+    least = top / parts * (percent / 100) ** 2
+
+    def enough(spare: int) -> bool:
+        need = differences + 1 + spare
+        empty = need * math.exp(-least / need)
+        return spare >= empty + 3 * math.sqrt(empty)
+
+    spare = 0 if differences < 3 else next(filter(enough, range(1, differences)), 2)
     need, best = differences + 1 + spare, None
     for deleting in range(need // 2 + 1):
         whole = need - 2 * deleting
-        share = top * percent / 100 / (whole + deleting)
+        share = top / parts * percent / 100 / (whole + deleting)
         written = whole + deleting * (1 + share)
         by_chance = (whole * 2.0 ** -share + deleting * (1 + share) * 2.0 ** (1 - share)) * 10
         if best is None or written + by_chance < best[0]:
             best = (written + by_chance, whole, deleting)
-    return best[1], best[2], spare + 1
+    return parts, best[1], best[2], spare + 1
+
+
+def _slice_of(shingles: np.ndarray, parts: int) -> np.ndarray:
+    return (shingles >> np.uint64(40) & np.uint64(parts - 1)).astype(np.int64)
+
+
+def parities(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Rows of a slice's number, the number of slices, and 256 parity bits, for each way to slice the set."""
+    shingles = shingles.view(np.uint64)
+    ways = {layout(band, percent)[0] for band in bands(len(shingles), percent)} if len(shingles) else ()
+    out = [np.zeros((0, 6), np.int64)]
+    for parts in sorted(ways):
+        place = _slice_of(shingles, parts) * 256 + (shingles >> np.uint64(56)).astype(np.int64)
+        odd = (np.bincount(place, minlength=parts * 256) & 1).astype(np.uint8)
+        bits = np.packbits(odd.reshape(parts, 256), axis=1).view(np.int64)
+        out.append(np.column_stack([parts + np.arange(parts), np.full(parts, parts), bits]))
+    return np.concatenate(out)
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of one set: any two linked sets have one in common."""
-    size, out = len(shingles), []
-    own = band_of(size, percent)
-    for band in range(own, band_of(max(size, size * 100 // percent), percent) + 1):
-        whole, deleting, certain = layout(band, percent)
+    """Index keys of one set: any two linked sets have one in common.
+
+    The low bits of a key hold the number of its slice, counted from the number of slices.
+    """
+    shingles, out = shingles.view(np.uint64), []
+    for band in bands(len(shingles), percent):
+        parts, whole, deleting, certain = layout(band, percent)
+        each = whole + deleting
         salt = mix(np.array([band + 1], np.uint64))[0]
-        spread = mix(shingles.view(np.uint64) ^ salt)
-        segment = ((spread >> np.uint64(32)) % np.uint64(whole + deleting)).astype(np.int64)
+        spread = mix(shingles ^ salt)
+        segment = _slice_of(shingles, parts) * each + ((spread >> np.uint64(32)) % np.uint64(each)).astype(np.int64)
         # The sum of spread hashes names a part of the set, and can lose one element again.
-        count = np.bincount(segment, minlength=whole + deleting)
-        total = np.zeros(whole + deleting, np.uint64)
+        number = np.arange(parts * each)
+        count = np.bincount(segment, minlength=len(number))
+        total = np.zeros(len(number), np.uint64)
         np.add.at(total, segment, mix(spread))
-        place = mix(np.arange(whole + deleting, dtype=np.uint64) ^ mix(np.array([salt], np.uint64))[0])
-        weak = int((count[:whole] == 0).sum() + 2 * (count[whole:] <= 1).sum())
-        # Too many empty parts for the spare segments: then these are indexed too.
-        use = (count > 0) | (weak >= certain)
-        out.append(mix(total + place)[use])
-        shrink = (segment >= whole) & ((count[segment] > 1) | (weak >= certain))
-        out.append(mix(total[segment] - mix(spread) + place[segment])[shrink])
-    return np.unique(np.concatenate(out)).view(np.int64)
+        place = mix(number.astype(np.uint64) ^ mix(np.array([salt], np.uint64))[0])
+        deletes = number % each >= whole
+        weak = np.where(deletes, 2 * (count <= 1), count == 0).reshape(parts, each).sum(axis=1)
+        # Too many empty parts for the spare segments of a slice: then these are indexed too.
+        bare = np.repeat(weak >= certain, each)
+        part = (parts + number // each).astype(np.uint64)
+        use = (count > 0) | bare
+        out.append((mix(total + place) & ~PART | part)[use])
+        shrink = deletes[segment] & ((count[segment] > 1) | bare[segment])
+        out.append((mix(total[segment] - mix(spread) + place[segment]) & ~PART | part[segment])[shrink])
+    return np.unique(np.concatenate(out))
 
 
 def _may_link(a: Column, b: Column, percent: int) -> Column:
-    """False only for sets, given as structs of n_shingles and parity bits, that are surely not linked."""
+    """False only for sets that are not linked, or whose differences are fewer than average in another slice.
+
+    Both are structs of n_shingles, the number of slices, and the parity bits of the same slice.
+    """
     apart = sum((F.bit_count(a[p].bitwiseXOR(b[p])) for p in PARITY), F.lit(0))
     return ((100 * F.least(a["n_shingles"], b["n_shingles"]) >= percent * F.greatest(a["n_shingles"], b["n_shingles"]))
-            & (apart * (100 + percent) <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])))
+            & (apart * a["slices"] * (100 + percent) <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])))
 
 
 def _linked(percent: int):
@@ -190,11 +254,9 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
     Documents are linked when 100 * shared n-grams >= ``percent`` * all their n-grams.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = (f"doc_id {kind}, node bigint, n_shingles bigint, shingles array<bigint>, "
-               + ", ".join(f"{p} bigint" for p in PARITY))
+    columns = f"doc_id {kind}, node bigint, n_shingles bigint"
     texts = docs.select("doc_id", "text")
-    rows = stored(texts.mapInArrow(_shingle_sets(n, percent), columns)
-                  .withColumnRenamed("shingles", "signatures"), "set_signatures")
+    rows = stored(texts.mapInArrow(_signature_rows(n, percent), f"{columns}, signatures array<bigint>"), "set_signatures")
     members = rows.select("doc_id", "node", "n_shingles")
     # Equal sets are one node, known by its smallest document.
     full = rows.where("n_shingles > 0 and doc_id is not null")
@@ -205,12 +267,17 @@ def link_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> D
     index = stored(index.join(shared, "signature").distinct(), "shared_signatures")
     # Whole sets are needed only where signatures meet.
     met = stored(firsts.join(index.select("node").distinct(), "node", "left_semi"), "met")
-    sets = stored(with_keys(texts, met.select("doc_id"), "doc_id").mapInArrow(_shingle_sets(n), columns)
+    fields = ", ".join(f"{x}: bigint" for x in ("part", "slices", *PARITY))
+    sets = stored(with_keys(texts, met.select("doc_id"), "doc_id")
+                  .mapInArrow(_whole_sets(n, percent), f"{columns}, shingles array<bigint>, marks array<struct<{fields}>>")
                   .join(met, ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
-                  .select("node", "n_shingles", "shingles", *PARITY), "node_sets")
+                  .select("node", "n_shingles", "shingles", "marks"), "node_sets")
     groups = sets.select("node", F.col("node").alias("grp"))
-    marks = sets.select("node", F.struct("n_shingles", *PARITY).alias("mark"))
-    index = stored(index.join(marks, "node"), "marked_signatures")
+    mark = F.struct("n_shingles", "m.slices", *(f"m.{p}" for p in PARITY)).alias("mark")
+    marks = (sets.select("node", "n_shingles", F.explode("marks").alias("m"))
+             .select("node", F.col("m.part").alias("part"), mark))
+    part = F.col("signature").bitwiseAND(F.lit(int(PART)))
+    index = stored(index.withColumn("part", part).join(marks, ["node", "part"]).drop("part"), "marked_signatures")
 
     for turn in range(CENTRE_ROUNDS):
         # The same few sets become centres of all signatures of a group of near copies.
