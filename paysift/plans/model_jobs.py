@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import sim_day
-from paysift.ml import metrics, model, scoring, split
+from paysift.ml import drift, metrics, model, scoring, split
 from paysift.operators import features
 from paysift.operators.features import ABT_FROM_NUMBERED_SQL
 from paysift.operators.records import NUMBERED_RECORDS_CTE
@@ -175,6 +175,13 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "sender_avg_amount", "amount_vs_avg")
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the features of valid scoring requests differ from the feature table, to decide when to retrain."""
+    path = new_run_dir(spark, "request_features")
+    request_features(spark, data_dir).write.parquet(path)
+    return drift.feature_drift(feature_table(spark, data_dir), spark.read.parquet(path))
+
+
 def cold_start_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the share of valid requests from senders without a profile."""
     valid = _parsed_requests(spark, data_dir).where(F.col("error").isNull())
