@@ -70,9 +70,10 @@ def transfer_cash_out_chains(records: DataFrame, within: int = CASH_OUT_STEPS) -
     events = _stored(events, "chain_events")
     following = events.where("out is not null").groupBy("Account_ID", (F.col("period") - 1).alias("period")).agg(
         F.min("out").alias("later"))
-    ahead = (Window.partitionBy("Account_ID", "period").orderBy("step", "seq_no")
-             .rowsBetween(1, Window.unboundedFollowing))
-    chained = (events.withColumn("next", F.first("out", ignorenulls=True).over(ahead)).where("out is null")
+    # From the latest event back: a frame that only grows is read once, however many events a period has.
+    ahead = (Window.partitionBy("Account_ID", "period").orderBy(F.desc("step"), F.desc("seq_no"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    chained = (events.withColumn("next", F.last("out", ignorenulls=True).over(ahead)).where("out is null")
                .join(following, ["Account_ID", "period"], "left").withColumn("next", F.coalesce("next", "later")))
     delay = F.col("next.step") - F.col("step")
     return chained.where(delay <= within).select(

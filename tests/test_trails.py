@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from paysift import schemas
 from paysift.operators import trails
 
@@ -39,3 +41,13 @@ def test_velocity_counts_steps_not_rows(spark):
         [(1, 1.0), (1, None), (24, 2.0), (25, 4.0), (100, float("nan"))])])
     assert {tuple(r) for r in trails.sender_velocity(rows).collect()} == {
         ("A", 1, 2, 1.0), ("A", 24, 3, 3.0), ("A", 25, 2, 6.0), ("A", 100, 1, 0.0)}
+
+
+def test_chains_read_a_busy_account_once(spark):
+    log = spark.range(1000).select(
+        F.col("id").alias("seq_no"), F.lit(5).cast("bigint").alias("step"),
+        F.when(F.col("id") % 10 == 9, "CASH_OUT").otherwise("TRANSFER").alias("type"), F.lit(1.0).alias("amount"),
+        F.lit("C1").alias("nameOrig"), F.lit("C1").alias("nameDest"), F.lit(0).alias("isFraud"))
+    chains = trails.transfer_cash_out_chains(log)
+    assert chains.count() == 900 and chains.where("cash_out_seq_no != seq_no - seq_no % 10 + 9").isEmpty()
+    assert "unboundedfollowing" not in chains._jdf.queryExecution().executedPlan().toString()
