@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from paysift.operators.features import FEATURE_INPUTS, analytics_base_table
+from paysift.operators.numbering import dense_index
 from paysift.operators.skew import hot_keys, skew_safe_lookup
-from paysift.plans.warehouse import build_warehouse, reach_of_first
+from paysift.plans.warehouse import build_warehouse, reach_of_first, star_join
 from paysift.sources.tables import read_txn_log
 
 
@@ -36,3 +38,25 @@ def test_sample_scans_only_its_prefix(spark, data_root):
         assert reach >= order[min(limit, len(order)) - 1]
         assert build_warehouse(log, limit).fact_transaction.count() == min(limit, len(order))
     assert reach_of_first(log, 100) < order[200]
+
+
+def test_lookup_does_not_sort_its_rows(spark):
+    rows = spark.range(500).select("id", (F.col("id") % 90).cast("string").alias("k"))
+    names = rows.select("k").distinct().withColumn("n", F.length("k"))
+    found = skew_safe_lookup(rows, "k", names, "k", [("n", "n")], hot_keys(rows, "k", share=0.5), salt_source="id")
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("n = length(k)").count() == 500
+
+
+def test_numbering_keeps_one_row_of_each_tie_in_one_shuffle(spark):
+    rows = spark.range(300).select((F.col("id") % 100 * 7).alias("seq_no"), F.lit("x").alias("v"))
+    numbered = dense_index(rows, ["seq_no"], "place", one_each=True)
+    assert sorted((r.seq_no, r.place) for r in numbered.collect()) == [(i * 7, i) for i in range(100)]
+
+
+def test_features_look_up_senders_only(spark, data_root):
+    built = build_warehouse(read_txn_log(spark, f"{data_root}/sf0.001"))
+    narrow, whole = star_join(built, FEATURE_INPUTS), star_join(built)
+    joins = [star._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") for star in (narrow, whole)]
+    assert 0 < joins[0] < joins[1]
+    assert sorted(analytics_base_table(narrow).collect()) == sorted(analytics_base_table(whole).collect())
