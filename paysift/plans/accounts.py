@@ -20,8 +20,7 @@ from paysift.sources.sinks import read_latest, write_version
 
 def write_statements(records: DataFrame, table_dir: str) -> None:
     """Publish the statements of all accounts, sorted so that one account's rows lie in few files."""
-    order = ["Account_ID", "entry_no"]
-    write_version(statements(records).repartitionByRange(*order).sortWithinPartitions(*order), table_dir)
+    write_version(statements(records).sortWithinPartitions("Account_ID", "entry_no"), table_dir)
 
 
 def read_statement(spark: SparkSession, table_dir: str, account_id: str) -> DataFrame:

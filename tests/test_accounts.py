@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from compare import assert_same_rows
 from paysift import schemas
 from paysift.operators import accounts
@@ -25,6 +27,15 @@ def test_running_totals_cross_blocks(spark):
         assert [tuple(r) for r in found.collect()] == want
 
 
+def test_busy_accounts_have_even_blocks_and_rows_move_once(spark):
+    rows = spark.range(100).select(F.lit("A").alias("Account_ID"), (F.col("id") * 10**12).alias("seq_no"))
+    bounds = accounts.block_bounds(rows, 30).first().bounds
+    assert [n // 10**12 for n in bounds] == [24, 49, 74] and accounts.block_bounds(rows, 100) is None
+    quiet = accounts.account_statements(log(spark, (1, "PAYMENT", 1.0, "A", "M"), (10**12, "PAYMENT", 2.0, "A", "M")))
+    plan = quiet._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan
+
+
 def test_one_statement_is_read_from_the_table(spark, tmp_path):
     jobs.write_statements(log(spark, (1, "PAYMENT", 1.0, "A", "M"), (2, "PAYMENT", 2.0, "B", "M")), str(tmp_path))
     assert [(r.seq_no, r.total_in) for r in jobs.read_statement(spark, str(tmp_path), "M").collect()] == [(1, 1.0), (2, 3.0)]
