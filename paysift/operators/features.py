@@ -20,7 +20,7 @@ from paysift.functions.columns import amount_vs_avg, money_mean
 from paysift.operators.records import NUMBERED_RECORDS_CTE
 from paysift.operators.reports import top_k
 from paysift.operators.skew import hot_keys, skew_safe_lookup
-from paysift.session import new_run_dir
+from paysift.session import COMPACT, new_run_dir
 
 NULL_SENDER = "0"
 FEATURE_INPUTS = ("Transaction_ID", "Sender_ID", "amount", "type", "isFraud")
@@ -55,7 +55,7 @@ def analytics_base_table(star: DataFrame) -> DataFrame:
     again for the rows, and the join behind them should run once.
     """
     path = new_run_dir(star.sparkSession, "feature_inputs")
-    star.select(*FEATURE_INPUTS).write.parquet(path)
+    star.select(*FEATURE_INPUTS).write.parquet(path, **COMPACT)
     rows = star.sparkSession.read.parquet(path)
     featured = attach_sender_stats(rows, sender_stats(rows))
     ratio = amount_vs_avg("amount", "sender_avg_amount")

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.session import new_run_dir
+from paysift.session import COMPACT, new_run_dir
 
 _PART = "_np_part"
 _POS = "_np_pos"
@@ -46,7 +46,7 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], id_col: str,
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
-    placed.write.parquet(path)
+    placed.write.parquet(path, **COMPACT)
     ranged = df.sparkSession.read.schema(placed.schema).parquet(path)
     counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_np_rows"))
     # One row per partition: a tiny table, so an unpartitioned window is fine here.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift import schemas
+from paysift.session import COMPACT
 
 FINISHED = "_finished"
 FINISHED_SCHEMA = "version string, batch_id bigint"
@@ -45,6 +46,7 @@ def publish(spark: SparkSession, root: str, write: Callable[[str], object], batc
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
     """Publish ``df`` as the newest version of the table at ``table_dir``; returns its folder."""
+    options = {**(COMPACT if fmt == "parquet" else {}), **options}
     return publish(df.sparkSession, table_dir, df.write.format(fmt).options(**options).save)
 
 

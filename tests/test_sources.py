@@ -90,3 +90,8 @@ def test_publishing_keeps_earlier_versions(spark):
     assert first != second
     assert read_latest(spark, path).count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    write_version(spark.range(3), str(tmp_path / "table"))
+    assert all(f.endswith(".zstd.parquet") for f in read_latest(spark, str(tmp_path / "table")).inputFiles())
