@@ -7,29 +7,50 @@ stability index: 0 for equal shares, above about 0.2 when retraining is due.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysift.operators.numbering import dense_index
-
 NUMERIC = ("amount", "sender_tx_count", "sender_avg_amount", "amount_vs_avg")
 BINS = 10
+# Parts in which rows are counted to find the bins' limits.
+PARTS = 1000
 # Empty bins count as this share, which keeps their logarithm finite.
 LEAST_SHARE = 0.0001
 
 
-def bin_limits(trained: DataFrame, key: str = "Transaction_ID") -> dict[str, list[float]]:
-    """Ascending distinct upper limits of each numeric feature's bins, exact at any size; the last bin has none."""
+def bin_limits(trained: DataFrame) -> dict[str, list[float]]:
+    """Ascending distinct upper limits of each numeric feature's bins, exact at any size; the last bin has none.
+
+    Rows are counted in narrow parts between approximate quantiles.  The counts show in which
+    part each limit lies, and only the values of those parts are ranked.
+    """
     n = trained.count()
-    values = F.array(*(F.struct(F.lit(i).alias("feature"), F.col(f).cast("double").alias("value"))
-                       for i, f in enumerate(NUMERIC)))
-    # The key splits equal values, which may be a large share of the rows, over all ranges.
-    ranked = dense_index(trained.select(key, F.explode(values).alias("x")).select(key, "x.*"),
-                         ["feature", "value", key], "place")
-    places = [i * n - (-k * n // BINS) - 1 for i in range(len(NUMERIC)) for k in range(1, BINS)] if n else []
+    if not n:
+        return {f: [] for f in NUMERIC}
+    found = trained.approxQuantile(list(NUMERIC), [i / PARTS for i in range(1, PARTS)], 0.5 / PARTS)
+    cuts = [[-math.inf, *sorted({c for c in of_one if math.isfinite(c)} or {0.0}), math.inf] for of_one in found]
+    parts = Bucketizer(splitsArray=cuts, inputCols=list(NUMERIC), outputCols=[f"{f}_part" for f in NUMERIC], handleInvalid="keep")
+    values = (parts.transform(trained).select(F.explode(F.array(*(
+        F.struct(F.lit(i).alias("feature"), F.col(f"{f}_part").alias("part"), F.col(f).cast("double").alias("value"))
+        for i, f in enumerate(NUMERIC)))).alias("x")).select("x.*"))
+    counts = values.groupBy("feature", "part").agg(F.count(F.lit(1)).alias("rows")).orderBy("feature", "part").collect()
+    places, wanted = [-(-k * n // BINS) - 1 for k in range(1, BINS)], []
+    for i in range(len(NUMERIC)):
+        start = 0
+        for r in (r for r in counts if r.feature == i):
+            wanted += [(i, r.part, p - start) for p in places if start <= p < start + r.rows]
+            start += r.rows
+    targets = F.broadcast(trained.sparkSession.createDataFrame(wanted, "feature int, part double, place bigint"))
+    near = (values.join(targets.select("feature", "part").distinct(), ["feature", "part"], "left_semi")
+            .groupBy("feature", "part", "value").agg(F.count(F.lit(1)).alias("rows")))
+    end = F.sum("rows").over(Window.partitionBy("feature", "part").orderBy("value"))
+    ranked = near.withColumn("end", end).join(targets, ["feature", "part"])
     # At most one row per bin reaches the driver.
-    found = ranked.where(F.col("place").isin(places)).select("feature", "value").distinct().collect()
-    return {f: sorted(r.value for r in found if r.feature == i) for i, f in enumerate(NUMERIC)}
+    limits = ranked.where("place < end and place >= end - rows").select("feature", "value").distinct().collect()
+    return {f: sorted(r.value for r in limits if r.feature == i) for i, f in enumerate(NUMERIC)}
 
 
 def _counts(rows: DataFrame, limits: dict[str, list[float]], name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.columns import amount_vs_avg
 from paysift.ml.model import predict
-from paysift.operators.features import NULL_SENDER, sender_stats
+from paysift.operators.features import NULL_SENDER, sender_figures
 from paysift.operators.skew import hot_keys, skew_safe_lookup
 
 # Up to this many distinct senders, a set of requests is sent to the profiles, not the other way round.
@@ -34,14 +34,11 @@ def profiles_from_log(records: DataFrame) -> DataFrame:
     One row per exact nameOrig with its record count and mean amount (0 when
     it has no amount); null senders give the '0' profile with count 0, mean 0.
     """
-    stats = sender_stats(records.withColumnRenamed("nameOrig", "Sender_ID"))
-    named = stats.select("Sender_ID", "sender_tx_count",
-                         F.coalesce("sender_avg_amount", F.lit(0.0)).alias("sender_avg_amount"))
-    nulls = (records.where(F.col("nameOrig").isNull()).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > 0)
-             .select(F.lit(NULL_SENDER).alias("Sender_ID"), F.lit(0).cast("bigint").alias("sender_tx_count"),
-                     F.lit(0.0).alias("sender_avg_amount")))
-    return named.unionByName(nulls)
+    named = F.col("Sender_ID").isNotNull()
+    return sender_figures(records.withColumnRenamed("nameOrig", "Sender_ID")).select(
+        F.coalesce("Sender_ID", F.lit(NULL_SENDER)).alias("Sender_ID"),
+        F.when(named, F.col("sender_tx_count")).otherwise(0).alias("sender_tx_count"),
+        F.when(named, F.coalesce("sender_avg_amount", F.lit(0.0))).otherwise(0.0).alias("sender_avg_amount"))
 
 
 def profiles_of(requests: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -28,7 +28,12 @@ FEATURE_INPUTS = ("Transaction_ID", "Sender_ID", "amount", "type", "isFraud")
 
 def sender_stats(rows: DataFrame, sender_col: str = "Sender_ID") -> DataFrame:
     """Per non-null sender: sender_tx_count and sender_avg_amount (null if no amount)."""
-    return (rows.where(F.col(sender_col).isNotNull()).groupBy(sender_col)
+    return sender_figures(rows.where(F.col(sender_col).isNotNull()), sender_col)
+
+
+def sender_figures(rows: DataFrame, sender_col: str = "Sender_ID") -> DataFrame:
+    """The same figures with a row for null senders, if there are any."""
+    return (rows.groupBy(sender_col)
             .agg(F.count(F.lit(1)).alias("sender_tx_count"),
                  money_mean("amount").alias("sender_avg_amount")))
 

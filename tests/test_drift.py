@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysift.ml import drift
 from paysift.plans import model_jobs
@@ -28,6 +30,18 @@ def test_drift_of_small_tables(spark):
     assert {r.log_share for r in drift.feature_drift(old.limit(0), new).collect()} == {0.0}
 
 
+def test_limits_are_exact_without_ranking_all_values(spark, monkeypatch):
+    monkeypatch.setattr(DataFrame, "repartitionByRange", None)
+    rows = spark.range(30_000).select(
+        (F.col("id") * 7919 % 30_000 / 4).alias("amount"), F.greatest(F.col("id") - 20_000, F.lit(1)).alias("sender_tx_count"),
+        (-F.col("id")).cast("double").alias("sender_avg_amount"), F.lit(float("inf")).alias("amount_vs_avg"))
+    limits = drift.bin_limits(rows)
+    assert limits["amount"] == [(3000 * k - 1) / 4 for k in range(1, 10)]
+    assert limits["sender_tx_count"] == [1.0] + [3000.0 * k - 1 - 20_000 for k in (7, 8, 9)]
+    assert limits["sender_avg_amount"] == [3000.0 * k - 30_000 for k in range(1, 10)]
+    assert limits["amount_vs_avg"] == [float("inf")]
+
+
 def test_limits_are_ranked_values(spark, data_root):
     folder = f"{data_root}/sf0.001"
     report = model_jobs.feature_drift_report(spark, folder).toPandas()
