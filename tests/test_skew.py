@@ -8,7 +8,7 @@ from paysift.operators.features import FEATURE_INPUTS, analytics_base_table
 from paysift.operators.numbering import dense_index
 from paysift.operators.skew import hot_keys, skew_safe_lookup
 from paysift.plans import warehouse
-from paysift.plans.warehouse import build_warehouse, number_records, reach_of_first, star_join
+from paysift.plans.warehouse import build_warehouse, feature_table, number_records, reach_of_first, star_join, write_warehouse
 from paysift.sources.tables import read_txn_log
 
 
@@ -63,6 +63,18 @@ def test_features_look_up_senders_only(spark, data_root):
     assert sorted(analytics_base_table(narrow).collect()) == sorted(analytics_base_table(whole).collect())
 
 
+def test_ids_and_figures_of_senders_come_in_one_lookup(spark, data_root, tmp_path):
+    log = read_txn_log(spark, f"{data_root}/sf0.001")
+    log = log.withColumn("nameOrig", F.when(F.col("seq_no") % 10 > 0, F.col("nameOrig")))
+    built = write_warehouse(build_warehouse(log), str(tmp_path))
+    star = star_join(built, FEATURE_INPUTS)
+    assert star.where("Sender_ID is null").count() > 1
+    found = feature_table(built)
+    assert sorted(found.collect()) == sorted(analytics_base_table(star).collect())
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") for df in (found, star)]
+    assert joins[0] == joins[1] and found.columns == analytics_base_table(star).columns
+
+
 def test_records_are_numbered_in_ranges_of_bounded_size(spark, data_root, monkeypatch):
     monkeypatch.setattr(warehouse, "RANGE_ROWS", 50)
     log = read_txn_log(spark, f"{data_root}/sf0.001")
